@@ -42,7 +42,7 @@ def latest_values(
     ``order`` must start with ``date``. When ``count_column`` is set it holds the
     number of input rows having the key and the winning (latest) date.
     """
-    value_cols = [c for c in columns if c not in (key, date)]
+    value_cols = [c for c in columns if c not in (key, date, count_column)]
     per_date = rows.groupBy(q(key).alias(key), q(date).alias(date)).agg(
         *[F.max(_ordered_value(q(c), order)).alias(f"_m{i}") for i, c in enumerate(value_cols)],
         F.count(F.lit(1)).alias("_n"),
@@ -52,9 +52,9 @@ def latest_values(
         *[F.max(f"_m{i}")["v"].alias(c) for i, c in enumerate(value_cols)],
         F.max_by("_n", date).alias("_n"),
     )
-    select = [q(c) for c in columns if c != count_column]
-    if count_column is not None:
-        select.append(F.col("_n").cast("bigint").alias(count_column))
+    if count_column is not None and count_column not in columns:
+        columns = [*columns, count_column]
+    select = [F.col("_n").cast("bigint").alias(c) if c == count_column else q(c) for c in columns]
     return out.select(*select)
 
 

@@ -220,15 +220,18 @@ def docket_case_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docket_case_lookup_of(docket_pages(spark, tables_dir), case_pages(spark, tables_dir))
 
 
-def matched_records(dockets: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every distinct docket key with its chosen case record (null when no page) and reason."""
-    keys = distinct_docket_of(dockets)
-    chosen = latest_fetch_per_key(case_records_all(pages))
-    joined = keys.join(chosen, DOCKET_KEY, "left")
+def match_keys(keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Docket keys left-joined to their chosen record (``_rec``), with the reject reason."""
+    joined = keys.join(chosen.select(*DOCKET_KEY, "_rec"), DOCKET_KEY, "left")
     reason = F.when(F.col("_rec").isNull(), F.lit("no_page")).otherwise(F.col("_rec.reject_reason"))
     return joined.select(*DOCKET_KEY, "_rec", reason.alias("reason"))
 
 
+def matched_records(dockets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every distinct docket key with its chosen case record (null when no page) and reason."""
+    return match_keys(distinct_docket_of(dockets), latest_fetch_per_key(case_records_all(pages)))
+
+
 def rejects_of(matched: DataFrame) -> DataFrame:
     """Keys whose page is missing or unreadable: keys, page id and reason only."""
     return matched.where(F.col("reason").isNotNull()).select(*DOCKET_KEY, F.col("_rec.page_id").alias("page_id"), "reason")

@@ -25,12 +25,17 @@ and drops the HTML text so that no later shuffle carries it.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's parser to executors by value, so they need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
