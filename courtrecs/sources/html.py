@@ -239,6 +239,12 @@ def parse_tables(df: DataFrame, html_col: str = "html", keep: list[str] | None =
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != html_col]
     src = df.select(*keep, html_col)
+    # The parse is CPU-bound: when the scan yields fewer splits than there are
+    # cores (a handful of large files), spread the pages first. Large inputs
+    # already have many splits and are parsed where they are read.
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
     out_schema = T.StructType([f for f in src.schema.fields if f.name != html_col] + [T.StructField("tables", TABLES_TYPE)])
 
     def parse_batches(batches):
