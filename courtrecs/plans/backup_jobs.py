@@ -142,3 +142,99 @@ def replay_rederive(spark: SparkSession, tables_dir: str, publish_root: str | No
     return publish.publish_batch(
         spark, root, rederive_batch(spark, tables_dir), "replay_rederive", _store(spark, tables_dir), ["file_name", "record_no"]
     ).drop("file_name", "record_no")
+
+
+# ---------------------------------------------------------------- one file at a time
+
+_SEQ_VALUE_COLUMNS = [c for c in schemas.CASE_COLUMNS if c not in ("case_number", "num_hearings")] + [
+    "notes",
+    "outreach_status",
+    "volunteer",
+]
+
+
+def _fold_case(first_file, last_file, n_files):
+    """Per-case fold of the store through each backup file in file-name order.
+
+    Each step is the upsert of one file's rows into the previous state: every
+    column takes the last non-null value by (date, scraped_on, side, record_no,
+    value), and num_hearings counts the step's rows at the output date. Steps in
+    which the case is absent leave its values unchanged and its count at 1.
+    """
+    import pandas as pd
+
+    def clean(v):
+        return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+    def key(row, c):
+        so = row["scraped_on"]
+        rec = row["record_no"]
+        return (row["date"], so is not None, so if so is not None else 0, row["_side"], rec is not None,
+                rec if rec is not None else 0, row[c])
+
+    def merge_rows(cands):
+        out = {}
+        for c in ["date"] + [x for x in _SEQ_VALUE_COLUMNS if x != "date"]:
+            best = None
+            for r in cands:
+                if r[c] is None:
+                    continue
+                if best is None or key(r, c) > key(best, c):
+                    best = r
+            out[c] = best[c] if best is not None else None
+        count = sum(1 for r in cands if r["date"] == out["date"])
+        return out, count
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = [{k: clean(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+        stored = [r for r in rows if r["_side"] == 0]
+        files: dict[str, list] = {}
+        for r in rows:
+            if r["_side"] == 1:
+                files.setdefault(r["file_name"], []).append(r)
+        order = sorted(files)
+        state, count = None, 0
+        cands = stored
+        if stored and (not order or order[0] != first_file):
+            # The store is reduced by the first file's merge even when the case is absent from it.
+            state, count = merge_rows(stored)
+            cands = [dict(state, _side=0, record_no=None)]
+        for name in order:
+            state, count = merge_rows(cands + files[name])
+            cands = [dict(state, _side=0, record_no=None)]
+        if state is None:
+            return pd.DataFrame(columns=["case_number", *_SEQ_VALUE_COLUMNS, "num_hearings"])
+        # The count is that of the last file's step: recomputed there when the case is
+        # in the last file, the stored rows' own count after a single file, else 1.
+        in_last = bool(order) and order[-1] == last_file
+        if not in_last and (order or n_files >= 2):
+            count = 1
+        out = {"case_number": rows[0]["case_number"], **{c: state[c] for c in _SEQ_VALUE_COLUMNS}, "num_hearings": count}
+        return pd.DataFrame([out], dtype=object)
+
+    return fold
+
+
+def replay_backups_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store left after merging each backup file in turn, in file-name order.
+
+    Unlike :func:`replay_backups`, a merged row's values take the newest row's
+    date into later comparisons, so the steps do not commute and cannot be one
+    global merge. Each case folds independently: rows are grouped by case
+    number (one small group per case: its stored rows and its backup records)
+    and folded in a grouped-map Pandas stage. Only three scalars about the file
+    list (first, last, count) reach the driver.
+    """
+    batch = replay_batch(spark, tables_dir)
+    stats = batch.agg(F.min("file_name"), F.max("file_name"), F.count_distinct("file_name")).first()
+    first_file, last_file, n_files = stats[0], stats[1], int(stats[2] or 0)
+    stored = cleaning.valid_case_keys(_store(spark, tables_dir)).withColumns(
+        {"_side": F.lit(0), "file_name": F.lit(None).cast("string"), "record_no": F.lit(None).cast("int")}
+    )
+    rows = stored.unionByName(cleaning.valid_case_keys(batch).withColumn("_side", F.lit(1)), allowMissingColumns=True)
+    cols = ["case_number", *_SEQ_VALUE_COLUMNS, "num_hearings"]
+    rows = rows.select(*cols[:-1], "_side", "file_name", "record_no")
+    schema = schemas.case_schema(schemas.STORE_NOTES_COLUMNS)
+    out_schema = type(schema)([schema[c] for c in cols])
+    folded = rows.groupBy("case_number").applyInPandas(_fold_case(first_file, last_file, n_files), out_schema)
+    return folded.select(*schemas.CASE_COLUMNS, *schemas.STORE_NOTES_COLUMNS)
