@@ -206,9 +206,9 @@ def clean_cell_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def id_table_rows(parsed: DataFrame, keys: list[str], table_id: str) -> DataFrame:
-    """Rows of the first table with ``table_id``: td/th cells only, text cleaned, <br> as a space."""
-    table = first_table_with_id(F.col("tables"), table_id)
+def id_table_row_maps(tables: Column, table_id: str) -> Column:
+    """Rows of the first table with ``table_id`` as (row_idx, header-keyed map); null without the table."""
+    table = first_table_with_id(tables, table_id)
 
     def texts(r: Column) -> Column:
         cells = F.filter(r["cells"], lambda c: c["tag"].isin("td", "th"))
@@ -216,6 +216,10 @@ def id_table_rows(parsed: DataFrame, keys: list[str], table_id: str) -> DataFram
 
     header = texts(F.get(table["rows"], 0))
     later = F.filter(table["rows"], lambda r: (r["row_idx"] > 0) & (F.size(texts(r)) == F.size(header)))
-    rows = F.transform(later, lambda r: F.struct(r["row_idx"].alias("row_idx"), header_map(header, texts(r)).alias("cells")))
-    exploded = parsed.select(*keys, F.explode(rows).alias("_r"))
+    return F.transform(later, lambda r: F.struct(r["row_idx"].alias("row_idx"), header_map(header, texts(r)).alias("cells")))
+
+
+def id_table_rows(parsed: DataFrame, keys: list[str], table_id: str) -> DataFrame:
+    """Rows of the first table with ``table_id``: td/th cells only, text cleaned, <br> as a space."""
+    exploded = parsed.select(*keys, F.explode(id_table_row_maps(F.col("tables"), table_id)).alias("_r"))
     return exploded.select(*keys, F.col("_r.row_idx").alias("row_idx"), F.col("_r.cells").alias("cells"))

@@ -225,8 +225,16 @@ def parse_tables_text(html: str | None) -> list[dict] | None:
     """Tables of one page as plain Python values (also used by tests)."""
     if html is None:
         return None
+    # Only rows produce cells, so the parse can start at the first <table> or <tr>
+    # and stop after the last closing one; page headers and footers are skipped.
+    low = html.lower()
+    starts = [i for i in (low.find("<table"), low.find("<tr")) if i >= 0]
+    if not starts:
+        return []
+    ends = [i + len(tag) for tag in ("</table>", "</tr>") if (i := low.rfind(tag)) >= 0]
+    end = max(ends) if ends and max(ends) > min(starts) else len(html)
     scanner = _TableScanner()
-    scanner.feed(html)
+    scanner.feed(html[min(starts) : end])
     scanner.close()
     return scanner.result()
 

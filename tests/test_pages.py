@@ -107,3 +107,17 @@ def test_round_trip_of_real_records(spark, sf0001):
     back = {r.page_id: r for r in page_jobs.case_records_all(pages).collect()}
     for i, r in enumerate(simple):
         assert back[i].case_title == r.case_title and back[i].defendant == r.defendant and back[i].plaintiff == r.plaintiff
+
+
+def test_terminal_party_pivot(spark):
+    from courtrecs.plans.county_jobs import _role_names
+
+    # A party page made up for the test: two plaintiffs out of order, no defendant.
+    html = ('<table id="partyTable"><tr><th>Party Type</th><th>Party Name</th><th>Party Status</th></tr>'
+            '<tr><td>Plaintiff</td><td>ZED LLC</td><td>Active</td></tr>'
+            '<tr><td>Attorney</td><td>LAW</td><td>Active</td></tr>'
+            '<tr><td>Plaintiff</td><td>ACME &amp; CO</td><td>Active</td></tr></table>')
+    parsed = parse_tables(spark.createDataFrame([(1, html)], "page_id long, html string"))
+    rows = extract.id_table_row_maps(F.col("tables"), "partyTable")
+    got = parsed.select(_role_names(rows, "Plaintiff").alias("p"), _role_names(rows, "Defendant").alias("d")).first()
+    assert (got.p, got.d) == ("ACME & CO, ZED LLC", None)
