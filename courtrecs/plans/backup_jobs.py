@@ -153,7 +153,7 @@ _SEQ_VALUE_COLUMNS = [c for c in schemas.CASE_COLUMNS if c not in ("case_number"
 ]
 
 
-def _fold_case(first_file, last_file, n_files):
+def _fold_case(first_file, last_file, n_files, arrow_schema):
     """Per-case fold of the store through each backup file in file-name order.
 
     Each step is the upsert of one file's rows into the previous state: every
@@ -161,10 +161,7 @@ def _fold_case(first_file, last_file, n_files):
     value), and num_hearings counts the step's rows at the output date. Steps in
     which the case is absent leave its values unchanged and its count at 1.
     """
-    import pandas as pd
-
-    def clean(v):
-        return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+    import pyarrow as pa
 
     def key(row, c):
         so = row["scraped_on"]
@@ -174,7 +171,7 @@ def _fold_case(first_file, last_file, n_files):
 
     def merge_rows(cands):
         out = {}
-        for c in ["date"] + [x for x in _SEQ_VALUE_COLUMNS if x != "date"]:
+        for c in _SEQ_VALUE_COLUMNS:
             best = None
             for r in cands:
                 if r[c] is None:
@@ -185,8 +182,8 @@ def _fold_case(first_file, last_file, n_files):
         count = sum(1 for r in cands if r["date"] == out["date"])
         return out, count
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = [{k: clean(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+    def fold(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
         stored = [r for r in rows if r["_side"] == 0]
         files: dict[str, list] = {}
         for r in rows:
@@ -203,18 +200,21 @@ def _fold_case(first_file, last_file, n_files):
             state, count = merge_rows(cands + files[name])
             cands = [dict(state, _side=0, record_no=None)]
         if state is None:
-            return pd.DataFrame(columns=["case_number", *_SEQ_VALUE_COLUMNS, "num_hearings"])
+            return arrow_schema.empty_table()
         # The count is that of the last file's step: recomputed there when the case is
         # in the last file, the stored rows' own count after a single file, else 1.
         in_last = bool(order) and order[-1] == last_file
         if not in_last and (order or n_files >= 2):
             count = 1
-        out = {"case_number": rows[0]["case_number"], **{c: state[c] for c in _SEQ_VALUE_COLUMNS}, "num_hearings": count}
-        return pd.DataFrame([out], dtype=object)
+        out = {"case_number": rows[0]["case_number"], **state, "num_hearings": count}
+        return pa.Table.from_pylist([out], schema=arrow_schema)
 
     return fold
 
 
+_ARROW_TYPES = {"string": "string", "date": "date32", "int": "int32", "boolean": "bool_", "bigint": "int64"}
+
+
 def replay_backups_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store left after merging each backup file in turn, in file-name order.
 
@@ -222,7 +222,7 @@ def replay_backups_sequential(spark: SparkSession, tables_dir: str) -> DataFrame
     date into later comparisons, so the steps do not commute and cannot be one
     global merge. Each case folds independently: rows are grouped by case
     number (one small group per case: its stored rows and its backup records)
-    and folded in a grouped-map Pandas stage. Only three scalars about the file
+    and folded in a grouped-map Arrow stage. Only three scalars about the file
     list (first, last, count) reach the driver.
     """
     batch = replay_batch(spark, tables_dir)
@@ -236,5 +236,8 @@ def replay_backups_sequential(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = rows.select(*cols[:-1], "_side", "file_name", "record_no")
     schema = schemas.case_schema(schemas.STORE_NOTES_COLUMNS)
     out_schema = type(schema)([schema[c] for c in cols])
-    folded = rows.groupBy("case_number").applyInPandas(_fold_case(first_file, last_file, n_files), out_schema)
+    import pyarrow as pa
+
+    arrow_schema = pa.schema([(f.name, getattr(pa, _ARROW_TYPES[f.dataType.simpleString()])()) for f in out_schema.fields])
+    folded = rows.groupBy("case_number").applyInArrow(_fold_case(first_file, last_file, n_files, arrow_schema), out_schema)
     return folded.select(*schemas.CASE_COLUMNS, *schemas.STORE_NOTES_COLUMNS)
