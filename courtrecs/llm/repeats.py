@@ -314,6 +314,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return joined.union(nameless).mapInArrow(_without, schema)
 
 
+def texts_without_repeats(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` after the cut of ``remove_repeats``, without texts of which nothing is left.
+
+    A character of which some bytes went goes whole.
+    """
+
+    def decoded(kept: pa.Array) -> pa.Array:
+        return pa.array([b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
+
+    decoded.__annotations__ = {"kept": pa.Array, "return": pa.Array}
+    some = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    return some.select("doc_id", F.arrow_udf(decoded, "string")("kept").alias("text"))
+
+
 def remove_repeats_job(spark, tables_dir: str) -> DataFrame:
     """What each document loses to repeated passages, with a digest of what it keeps."""
     cut = remove_repeats(read_table(spark, tables_dir, "documents"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtrecs.llm.labels import LEARNING_ROWS, in_fold, learning_rows
@@ -76,14 +76,17 @@ def weighted_share(text: str | None, machine: ahocorasick.Automaton) -> float:
     return max(0.0, total) * 1000 / len(text)
 
 
-def _shares(lexicon: Lexicon):
-    def run(batches):
-        machine = lexicon.automaton()
-        for batch in batches:
-            share = [weighted_share(text, machine) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(share, pa.float64())], ["key", "share"])
+def share_column(lexicon: Lexicon, text: str | Column) -> Column:
+    """The weighted share of each text, a batch at a time; other columns do not leave the JVM."""
+    machines = []  # each worker builds the automaton once
 
-    return run
+    def shares(texts: pa.Array) -> pa.Array:
+        if not machines:
+            machines.append(lexicon.automaton())
+        return pa.array([weighted_share(t, machines[0]) for t in texts.to_pylist()], pa.float64())
+
+    shares.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(shares, "double")(text)
 
 
 def _line(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -130,29 +133,26 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     listed = listed.where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") >= 2))
     chosen = {r.word: r.weight for r in listed.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()}
     lexicon = Lexicon(chosen)
-    shares = rows.select("label", "text").mapInArrow(_shares(lexicon), "key double, share double").toPandas()
-    lexicon.slope, lexicon.intercept = _line(shares["share"].to_numpy(), shares["key"].to_numpy())
+    shares = rows.select("label", share_column(lexicon, "text").alias("share")).toPandas()
+    lexicon.slope, lexicon.intercept = _line(shares["share"].to_numpy(), shares["label"].to_numpy())
     return lexicon
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(doc_id, score)`` for each row of ``docs(doc_id, text)``, the score from 0 to 1.
+def toxicity_score(lexicon: Lexicon, text: str | Column = "text") -> Column:
+    """Score whole texts for toxicity, from 0 to 1.
 
-    Whole texts are read. Null and empty texts hold no listed word and get the
-    score of a clean text. Each row is scored by itself, also where a doc_id is
-    null or repeated; other columns are ignored.
+    Null and empty texts hold no listed word and get the score of a clean text.
+    Each row is scored by its text alone.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
-    shares = texts.mapInArrow(_shares(lexicon), "key long, share double")
-    odds = F.exp(-(lexicon.slope * F.log1p("share") + lexicon.intercept))
-    return shares.select(F.col("key").alias("doc_id"), (1 / (1 + odds)).alias("score"))
+    share = share_column(lexicon, text)
+    return 1 / (1 + F.exp(-(lexicon.slope * F.log1p(share) + lexicon.intercept)))
 
 
 def toxicity_job(spark, tables_dir: str, learning: int = LEARNING_ROWS) -> DataFrame:
     """Score all documents for toxicity, learning from labelled rows outside the held-out fifth."""
     docs, held_out = read_table(spark, tables_dir, "documents"), (5, 0)
     lexicon = learn_lexicon(learning_rows(docs, read_table(spark, tables_dir, "labels"), "toxic", held_out, learning))
-    return score_toxicity(docs, lexicon).select(
+    return docs.select("doc_id", toxicity_score(lexicon).alias("score")).select(
         "doc_id",
         in_fold(F.col("doc_id"), *held_out).alias("held_out"),
         "score",

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from courtrecs.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity, toxicity_job, weighted_share
+from courtrecs.llm.toxicity import Lexicon, fold, learn_lexicon, toxicity_job, toxicity_score, weighted_share
 from courtrecs.tables import read_table
 
 LEXICON = Lexicon({fold("blockhead"): 2.0, fold("trash"): 3.0}, slope=2.0, intercept=-3.0)
@@ -28,7 +28,7 @@ def test_listed_words_after_folding(text, weight):
 def test_odd_rows_get_scores(spark):
     rows = [(1, "blockhead " * 3), (None, "x"), (2, None), (2, ""), (3, "fine words " * 200_000 + "trash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("other"))
-    out = score_toxicity(docs, LEXICON).collect()
+    out = docs.select("doc_id", toxicity_score(LEXICON).alias("score")).collect()
     assert sorted((r.doc_id or 0) for r in out) == [0, 1, 2, 2, 3]
     assert {r.doc_id: r.score > 0.5 for r in out} == {1: True, None: False, 2: False, 3: False}
 
