@@ -13,10 +13,13 @@ SLICE_BYTES = 2 << 20
 _IS_WORD_BYTE = np.ones(256, dtype=bool)
 _IS_WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 
-# A random 64-bit value for each byte, the same for A-Z as for a-z, and 0 for separators.
-_BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
-_BYTE_VALUE[~_IS_WORD_BYTE] = 0
+# A random 64-bit value for each byte, and 0 for those that end what is hashed.
+_ANY = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+EXACT_WORDS = np.where(_IS_WORD_BYTE, _ANY, np.uint64(0))
+FOLDED_WORDS = EXACT_WORDS.copy()
+FOLDED_WORDS[65:91] = FOLDED_WORDS[97:123]
+LINES = _ANY.copy()
+LINES[10] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,11 +62,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, blind to the case of A-Z."""
+def hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word or line from its start on: ``values`` says for which, and whether A-Z equal a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     spans = np.diff(starts, append=len(data))
     powers = np.multiply.accumulate(np.full(int(spans.max()), _STEP))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
-    return mix(np.add.reduceat(_BYTE_VALUE[data[starts[0] :]] * powers[place], starts - starts[0]))
+    return mix(np.add.reduceat(values[data[starts[0] :]] * powers[place], starts - starts[0]))

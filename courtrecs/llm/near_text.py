@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtrecs.llm.arrow_groups import list_values, ragged, sorted_runs
-from courtrecs.llm.arrow_text import mix, text_slices, word_hashes, words
+from courtrecs.llm.arrow_text import FOLDED_WORDS, hashes, mix, text_slices, words
 from courtrecs.llm.components import connected_components
 from courtrecs.session import shared_root
 
@@ -41,18 +41,18 @@ _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, TREES + TOKENS, dtype=np.
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each row of a slice."""
     starts, first = words(data, offsets)
-    hashes = word_hashes(data, starts)
-    shingles = hashes[: max(0, len(hashes) - size + 1)].copy()
+    names = hashes(data, starts, FOLDED_WORDS)
+    shingles = names[: max(0, len(names) - size + 1)].copy()
     for k in range(1, size):
-        shingles = mix(shingles) + hashes[k : k + len(shingles)]
+        shingles = mix(shingles) + names[k : k + len(shingles)]
     shingles = mix(shingles)
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= size:
             yield np.unique(shingles[a : b - size + 1])
         elif b > a:
-            short = hashes[a:a + 1]
+            short = names[a : a + 1]
             for k in range(a + 1, b):
-                short = mix(short) + hashes[k : k + 1]
+                short = mix(short) + names[k : k + 1]
             yield mix(short + np.uint64(b - a))
         else:
             yield shingles[:0]
