@@ -34,10 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that documents with smaller ids hold too."""
-    others = docs.drop("text", "n_chars").withColumnRenamed("doc_id", "id").distinct()
-    texts = texts_without_repeats(docs)
-    whole = texts.join(others, texts.doc_id.eqNullSafe(others.id)).withColumn("n_chars", F.length("text"))
-    return whole.select([F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return texts_without_repeats(docs).withColumn("n_chars", length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,8 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+
+def set_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that workers get by size, so that long texts do not fill their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 # Word separators: space, and tab to carriage return.
 _IS_WORD_BYTE = np.ones(256, dtype=bool)

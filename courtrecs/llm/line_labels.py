@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtrecs.llm.arrow_text import text_slices
+from courtrecs.llm.arrow_text import set_batches, text_slices
 from courtrecs.llm.labels import learning_rows
 from courtrecs.llm.text_counts import Counted
 from courtrecs.tables import read_table
@@ -168,6 +168,7 @@ def judge_texts(docs: DataFrame, model: LineModel) -> DataFrame:
     ``kept``. Null and empty texts have no words and fail. Rows are judged one by one,
     also where a doc_id is null or repeated; other columns are ignored.
     """
+    set_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     counts = texts.mapInArrow(_judge(model), "doc_id long, " + ", ".join(f"{c} long" for c in _COLUMNS))
     few, repeated = F.col("n_words") < LEAST_WORDS, 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtrecs.llm.arrow_groups import list_values, ragged, sorted_runs
-from courtrecs.llm.arrow_text import FOLDED_WORDS, hashes, mix, text_slices, words
+from courtrecs.llm.arrow_text import FOLDED_WORDS, hashes, mix, set_batches, text_slices, words
 from courtrecs.llm.components import connected_components
 from courtrecs.session import shared_root
 
@@ -216,6 +216,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     doc_id stays alone, with a null component, and is kept. Other columns are ignored.
     """
     shared_root(docs.sparkSession)
+    set_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, n_shingles long, set_key binary, roots array<long>, tokens array<short>"
     described = texts.mapInArrow(_describe(shingle_words), schema).checkpoint()

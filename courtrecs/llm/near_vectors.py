@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtrecs.llm.arrow_groups import list_values, sorted_runs
-from courtrecs.llm.arrow_text import mix
+from courtrecs.llm.arrow_text import mix, set_batches
 from courtrecs.llm.components import connected_components
 from courtrecs.session import shared_root
 from courtrecs.tables import read_table
@@ -104,6 +104,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     vec_id links with nothing and is kept; rows that repeat a vec_id count as copies.
     """
     shared_root(vectors.sparkSession)
+    set_batches(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), "label")
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "vector", lambda x: x != 0

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtrecs.llm.arrow_text import set_batches
 from courtrecs.tables import read_table
 
 CAPACITY = 2048
@@ -174,6 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``
     in that sequence. Every row is packed by itself, also where a doc_id is null or repeated.
     """
+    set_batches(docs.sparkSession)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(_pack(tokenizer), schema)

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtrecs.llm.arrow_text import set_batches
 from courtrecs.llm.labels import LEARNING_ROWS, in_fold, learning_rows
 from courtrecs.llm.text_counts import count_texts
 from courtrecs.tables import read_table
@@ -83,6 +84,7 @@ def quality_scores(docs: DataFrame, rules: dict[Rule, float], intercept: float)
     Whole texts are measured; null and empty texts have no words, and the rules
     judge them like any other. Other columns are ignored, and rows that repeat or lack a doc_id are scored one by one.
     """
+    set_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     measured = count_texts(texts, "doc_id").select("doc_id", *(c.alias(n) for n, c in statistics().items()))
     odds = reduce(lambda total, r: total + holds(r) * rules[r], rules, F.lit(intercept))

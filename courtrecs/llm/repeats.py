@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtrecs.llm.arrow_groups import sorted_runs
-from courtrecs.llm.arrow_text import mix, text_slices
+from courtrecs.llm.arrow_text import mix, set_batches, text_slices
 from courtrecs.tables import read_table
 
 PASSAGE = 50
@@ -29,6 +29,9 @@ _VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 
+# Marks beside a number of passages: an anchor sent for others like it, and one known to be shared.
+_WITNESS, _KNOWN = 32, 64
+
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of passages and anchor hash of each run of passages with one anchor, within the rows of a slice."""
@@ -102,11 +105,9 @@ def _anchors(buckets: int):
             low, high = np.minimum.reduceat(owner[order], first), np.maximum.reduceat(owner[order], first)
             shared = np.zeros(len(key), dtype=bool)
             shared[order] = np.repeat(low < high, np.diff(first, append=len(key)))
-            # The place of a stretch and the part of its key that later finds its bucket, in one number.
-            place = (start << 33) | (passages << 28) | (key >> np.uint64(36)).astype(np.int64)
             witness = order[first[low < high]]
             sent = np.r_[np.flatnonzero(~shared), witness]
-            state = np.r_[np.zeros(len(sent) - len(witness), np.int8), np.ones(len(witness), np.int8)]
+            state = np.r_[np.zeros(len(sent) - len(witness), int), np.full(len(witness), _WITNESS)]
             found = np.flatnonzero(shared)
             which = np.r_[sent, found]
             yield _by_bucket(
@@ -114,8 +115,8 @@ def _anchors(buckets: int):
                 {
                     "key": (key[which] >> np.uint64(32)).astype(np.uint32),
                     "owner": owner[which],
-                    "place": place[which],
-                    "state": np.r_[state, np.full(len(found), 2, np.int8)],
+                    "start": start[which].astype(np.uint32),
+                    "passages": (passages[which] + np.r_[state, np.full(len(found), _KNOWN)]).astype(np.uint8),
                 },
                 buckets,
             )
@@ -129,8 +130,11 @@ def _shared_anchors(batches):
         for i, j in zip(cuts[:-1], cuts[1:]):
             part = table.slice(i, j - i)
             key, owner = _unpack(part["key"], np.uint32), _unpack(part["owner"], np.int64)
-            place, state = _unpack(part["place"], np.int64), _unpack(part["state"], np.int8)
-            known = state == 2
+            start, passages = _unpack(part["start"], np.uint32).astype(np.int64), _unpack(part["passages"], np.uint8)
+            state = passages & (_WITNESS | _KNOWN)
+            # The place of a stretch and the part of its key that later finds its bucket, in one number.
+            place = (start << 33) | ((passages & 31).astype(np.int64) << 28) | (key >> 4)
+            known = state == _KNOWN
             out = [(owner[known], place[known])]
             key, owner, place, state = key[~known], owner[~known], place[~known], state[~known]
             if len(key):
@@ -264,16 +268,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(id, spans)`` for the rows of ``texts(id, text)`` with bytes that a smaller id's text holds too."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
-    anchors = texts.mapInArrow(_anchors(buckets), "bucket int, key binary, owner binary, place binary, state binary")
+    anchors = texts.mapInArrow(_anchors(buckets), "bucket int, key binary, owner binary, start binary, passages binary")
     shared = anchors.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "id long, place long")
     places = shared.groupBy("id").agg(F.collect_list("place").alias("places"))
-    found = texts.join(places, "id", "left").where("places is not null").select("id", "text", "places")
+    found = texts.join(places, "id", "left").where("places is not null")
     cut = found.mapInArrow(_cut_out(buckets), "bucket int, owner binary, start binary, size binary, text binary")
     spans = cut.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "id long, span long")
     return spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
 
 
 def _without(batches):
+    """Texts without their spans; columns after the first three are passed on."""
     for batch in batches:
         columns = [[] for _ in range(4)]
         for text, spans in zip(batch.column("text"), batch.column("spans")):
@@ -292,40 +297,49 @@ def _without(batches):
             for column, value in zip(columns, (len(data), removed, n, b"".join(kept))):
                 column.append(value)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        others = [c for c in batch.schema.names if c not in ("id", "text", "spans")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), *map(pa.array, columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+            [batch.column("id"), *map(pa.array, columns, kinds), *map(batch.column, others)],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *others],
         )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, others: str | None = None) -> DataFrame:
     """Cut from each text of ``docs(doc_id, text)`` what documents with smaller ids hold too.
 
     Texts are UTF-8 bytes, null as an empty text. A byte goes if it lies in a
     string of 50 bytes that also starts in the text of a smaller doc_id, judged on
     the input. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
-    cut) and ``kept`` (the remaining bytes) for each row. A row without a doc_id
+    cut) and ``kept`` (the remaining bytes) for each row, and the column ``others`` if it is named. A row without a doc_id
     is left whole. Rows that repeat a doc_id are read as copies of one text.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    texts = rows.where("id is not null")
+    set_batches(docs.sparkSession)
+    # The same columns on both sides of the search, so that both joins read one shuffle of the texts.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", *([others] if others else []))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    joined = texts.join(repeated_spans(texts), "id", "left").select("id", "text", "spans")
-    nameless = rows.where("id is null").withColumn("spans", F.lit(None).cast("array<long>"))
-    return joined.union(nameless).mapInArrow(_without, schema)
+    if others:
+        schema += f", {others} {docs.schema[others].dataType.simpleString()}"
+    named = texts.where("id is not null")
+    joined = named.join(repeated_spans(named), "id", "left")
+    nameless = texts.where("id is null").withColumn("spans", F.lit(None).cast("array<long>"))
+    return joined.mapInArrow(_without, schema).union(nameless.mapInArrow(_without, schema))
 
 
 def texts_without_repeats(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` after the cut of ``remove_repeats``, without texts of which nothing is left.
+    """``docs`` after the cut of ``remove_repeats``, without texts of which nothing is left.
 
-    A character of which some bytes went goes whole.
+    A character of which some bytes went goes whole. Other columns stay as they are.
     """
 
     def decoded(kept: pa.Array) -> pa.Array:
         return pa.array([b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
 
     decoded.__annotations__ = {"kept": pa.Array, "return": pa.Array}
-    some = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    return some.select("doc_id", F.arrow_udf(decoded, "string")("kept").alias("text"))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    some = remove_repeats(rows, "rest").where("n_removed = 0 or n_removed < n_bytes")
+    texts = some.select("doc_id", F.arrow_udf(decoded, "string")("kept").alias("text"), "rest.*")
+    return texts.select(docs.columns)
 
 
 def remove_repeats_job(spark, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtrecs.llm.arrow_text import set_batches
 from courtrecs.tables import read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -119,6 +120,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     left to right. Null and empty texts have none. Rows are counted one by one,
     also where a doc_id is null or repeated; other columns are ignored.
     """
+    set_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(_count(vocabulary), "doc_id long, n_words long, n_tokens long")
 
