@@ -4,7 +4,7 @@ Every text becomes its set of word shingles, and the set a row of minwise
 tokens. Texts with equal tokens at a tree's first coordinate share a node. Small
 nodes are compared exhaustively by their tokens. A large node compares its
 members with one of them, lets those close to it go, and branches the others by
-further chosen tokens, so no group is ever compared with itself as a whole.
+a further chosen token, so a tree never holds a text more than once at a depth.
 Several independent trees bring the recall to the target. What they find are
 candidate groups; links are then confirmed on the full shingle sets.
 """
@@ -28,12 +28,10 @@ from courtrecs.session import shared_root
 TREES = 8
 TOKENS = 64
 SMALL_NODE = 100
-BRANCHES = 2
-MAX_DEPTH = 12
+MAX_DEPTH = 8
 # Shares of equal tokens: near enough to be a candidate; to leave a large node together with
 # its chosen member; and to be a candidate there, wide enough to take in every partner of a leaver.
 CANDIDATE, LEAVES, AROUND = 0.55, 0.75, 0.3
-LARGE_GROUP = 4000
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, TREES + TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -137,11 +135,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         links = links.union(large.where(F.col("near") >= AROUND).select("id", "chosen"))
-        turns = []
-        for k in range(BRANCHES):
-            at = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int")
-            turns.append(F.xxhash64("node", F.lit(k), F.get("tokens", at)))
-        nodes = large.where(F.col("near") < LEAVES).select("id", F.explode(F.array(*turns)).alias("node"))
+        at = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
+        nodes = large.where(F.col("near") < LEAVES).select(
+            "id", F.xxhash64("node", F.get("tokens", at)).alias("node")
+        )
     return links
 
 
