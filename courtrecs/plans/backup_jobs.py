@@ -57,8 +57,7 @@ def fill_blanks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rederive_keep_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FED records with flags recomputed from their own history; notes stay on the record."""
     recs = union_by_name(spark, tables_dir)
-    kept = recs.where(cleaning.valid_key("case_number", None)).where(F.col("case_number") != "")
-    kept = cleaning.fed_cases(kept).withColumn("_e", parse_history(F.col("action_history")))
+    kept = cleaning.fed_cases(recs.where(F.col("case_number") != "")).withColumn("_e", parse_history(F.col("action_history")))
     return kept.select(
         "file_name",
         "record_no",
@@ -128,11 +127,16 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restore_types(read_table(spark, tables_dir, "stored_cases"))
 
 
+def _backups_batch(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The batch id of a replay of the landed backup records."""
+    return publish.batch_name(job, read_table(spark, tables_dir, "backup_records").select("file_name", "record_no"))
+
+
 def replay_backups(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
     """Replay every backup into the store in one merge, and publish the result."""
     root = publish_root or new_run_dir(spark, "publish")
     return publish.publish_batch(
-        spark, root, replay_batch(spark, tables_dir), "replay_backups", _store(spark, tables_dir), ["file_name", "record_no"]
+        spark, root, replay_batch(spark, tables_dir), _backups_batch(spark, tables_dir, "replay_backups"), _store(spark, tables_dir), ["file_name", "record_no"]
     ).drop("file_name", "record_no")
 
 
@@ -140,7 +144,7 @@ def replay_rederive(spark: SparkSession, tables_dir: str, publish_root: str | No
     """Replay backups with blanks filled and derived columns recomputed, and publish."""
     root = publish_root or new_run_dir(spark, "publish")
     return publish.publish_batch(
-        spark, root, rederive_batch(spark, tables_dir), "replay_rederive", _store(spark, tables_dir), ["file_name", "record_no"]
+        spark, root, rederive_batch(spark, tables_dir), _backups_batch(spark, tables_dir, "replay_rederive"), _store(spark, tables_dir), ["file_name", "record_no"]
     ).drop("file_name", "record_no")
 
 

@@ -106,9 +106,8 @@ def pending_fetch_list(
     missing_dockets = grid.join(fetched, ["date", "room"], "left_anti").select(
         F.lit("docket").alias("kind"), F.lit("").alias("case_number"), "date", "room"
     )
-    keys = distinct_docket_of(docket_pages(spark, tables_dir)).where(
-        F.col("date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
-    )
+    dates = F.col("date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
+    keys = distinct_docket_of(docket_pages(spark, tables_dir, dates))
     pages = case_pages(spark, tables_dir).select(*DOCKET_KEY)
     missing_cases = keys.join(pages, DOCKET_KEY, "left_anti").select(F.lit("case").alias("kind"), *DOCKET_KEY)
     return missing_dockets.unionByName(missing_cases).distinct()

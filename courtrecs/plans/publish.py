@@ -44,6 +44,15 @@ def current_all_cases(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{store.snapshot_dir(root, marks[-1][0])}/all_cases")
 
 
+def batch_name(job: str, *inputs: DataFrame) -> str:
+    """A batch id that changes with what the job reads: each input gives the keys of its rows, whose repeats do not count."""
+    parts = [job]
+    for keys in inputs:
+        found = keys.distinct().agg(F.count("*"), F.sum(F.xxhash64(*keys.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{found[0]}:{found[1] or 0}")
+    return ":".join(parts)
+
+
 def publish_batch(
     spark: SparkSession,
     root: str,
@@ -85,9 +94,9 @@ def _read_published(spark: SparkSession, root: str, snapshot_id: str) -> DataFra
     return df.orderBy(F.col("date").asc_nulls_first(), F.col("case_number").asc())
 
 
-def published_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """weekly_totals, monthly_totals or all_cases of the current snapshot."""
-    marks = _markers(spark, root)
+def published_table(spark: SparkSession, root: str, name: str, batch_id: str | None = None) -> DataFrame | None:
+    """weekly_totals, monthly_totals or all_cases of the current snapshot, or of the one that published ``batch_id``."""
+    marks = [m for m in _markers(spark, root) if batch_id in (None, m[1])]
     if not marks:
         return None
     return spark.read.parquet(f"{store.snapshot_dir(root, marks[-1][0])}/{name}")

@@ -18,11 +18,18 @@ from courtrecs.session import new_run_dir
 from courtrecs.sources import backups, store
 
 
+def _pages_batch(spark: SparkSession, tables_dir: str, job: str = "pages", where=None) -> str:
+    """The batch id of the landed pages, or of those in a range."""
+    tables = (page_jobs.docket_pages(spark, tables_dir, where), page_jobs.case_pages(spark, tables_dir, where))
+    return publish.batch_name(job, *(t.select("page_id") for t in tables))
+
+
 def publish_tables(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
     """Merge the cases of all landed pages into the stored table and publish a snapshot."""
     root = publish_root or new_run_dir(spark, "publish")
     batch = page_jobs.pages_to_cases(spark, tables_dir)
-    return publish.publish_batch(spark, root, batch, "pages:all", store_jobs.case_table_scan(spark, tables_dir))
+    batch_id = _pages_batch(spark, tables_dir)
+    return publish.publish_batch(spark, root, batch, batch_id, store_jobs.case_table_scan(spark, tables_dir))
 
 
 def publish_restart(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
@@ -35,8 +42,9 @@ def publish_restart(spark: SparkSession, tables_dir: str, publish_root: str | No
     root = publish_root or new_run_dir(spark, "publish")
     batch = page_jobs.pages_to_cases(spark, tables_dir)
     initial = store_jobs.case_table_scan(spark, tables_dir)
-    publish.publish_batch(spark, root, batch, "pages:all", initial)
-    return publish.publish_batch(spark, root, batch, "pages:all", initial)
+    batch_id = _pages_batch(spark, tables_dir)
+    publish.publish_batch(spark, root, batch, batch_id, initial)
+    return publish.publish_batch(spark, root, batch, batch_id, initial)
 
 
 def date_range_publish_run(
@@ -65,12 +73,12 @@ def date_range_publish_run(
     backups.write_case_backups(cases, f"{out_root}/backups")
     rejects.write.mode("overwrite").parquet(f"{out_root}/rejects")
     missing.write.mode("overwrite").parquet(f"{out_root}/missing_dockets")
-    batch_id = f"pages:{first_date}:{last_date}:{','.join(rooms)}"
+    batch_id = _pages_batch(spark, tables_dir, f"pages:{first_date}:{last_date}:{','.join(rooms)}", in_range)
     all_cases = publish.publish_batch(spark, out_root, cases, batch_id, store_jobs.case_table_scan(spark, tables_dir))
     return {
         "all_cases": all_cases,
-        "weekly_totals": publish.published_table(spark, out_root, "weekly_totals"),
-        "monthly_totals": publish.published_table(spark, out_root, "monthly_totals"),
+        "weekly_totals": publish.published_table(spark, out_root, "weekly_totals", batch_id),
+        "monthly_totals": publish.published_table(spark, out_root, "monthly_totals", batch_id),
         "rejects": spark.read.parquet(f"{out_root}/rejects"),
         "missing_dockets": spark.read.parquet(f"{out_root}/missing_dockets"),
     }

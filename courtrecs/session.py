@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: dates never shift with the machine's zone, and
 # adaptive execution coalesces small shuffles and splits skewed join partitions.
+# A low file-opening cost lets small files of long pages be read in several splits.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.openCostInBytes": "262144",
 }
 
 
@@ -57,8 +59,3 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
-
-def publish_root(spark: SparkSession) -> str:
-    """Where published case tables live unless a caller names a folder."""
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    return warehouse.rstrip("/") + "/courtrecs"

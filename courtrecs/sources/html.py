@@ -117,6 +117,7 @@ class _TableScanner(HTMLParser):
         self.tables: list[dict] = []
         self.open_tables: list[dict] = []
         self.open_rows: list[dict] = []
+        self.stray_rows: list[dict] = []  # rows outside any table
         self.page_rows = 0
 
     @staticmethod
@@ -148,6 +149,8 @@ class _TableScanner(HTMLParser):
             self.page_rows += 1
             for table in self.open_tables:
                 table["rows"].append(row)
+            if not self.open_tables:
+                self.stray_rows.append(row)
             self.open_rows.append(row)
             records.append(("tr", row))
         if tag == "br":
@@ -203,6 +206,9 @@ class _TableScanner(HTMLParser):
             self._end_all(records)
         self.stack.clear()
         plain, with_br = self.chunks, self.chunks_br
+        if self.stray_rows:
+            # Rows without a table come last, under a table that no id or class names.
+            self.tables.append({"table_idx": len(self.tables), "id": None, "classes": [], "rows": self.stray_rows})
         out = []
         for table in self.tables:
             rows = []
@@ -225,16 +231,8 @@ def parse_tables_text(html: str | None) -> list[dict] | None:
     """Tables of one page as plain Python values (also used by tests)."""
     if html is None:
         return None
-    # Only rows produce cells, so the parse can start at the first <table> or <tr>
-    # and stop after the last closing one; page headers and footers are skipped.
-    low = html.lower()
-    starts = [i for i in (low.find("<table"), low.find("<tr")) if i >= 0]
-    if not starts:
-        return []
-    ends = [i + len(tag) for tag in ("</table>", "</tr>") if (i := low.rfind(tag)) >= 0]
-    end = max(ends) if ends and max(ends) > min(starts) else len(html)
     scanner = _TableScanner()
-    scanner.feed(html[min(starts) : end])
+    scanner.feed(html)
     scanner.close()
     return scanner.result()
 
@@ -247,12 +245,6 @@ def parse_tables(df: DataFrame, html_col: str = "html", keep: list[str] | None =
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != html_col]
     src = df.select(*keep, html_col)
-    # The parse is CPU-bound: when the scan yields fewer splits than there are
-    # cores (a handful of large files), spread the pages first. Large inputs
-    # already have many splits and are parsed where they are read.
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
     out_schema = T.StructType([f for f in src.schema.fields if f.name != html_col] + [T.StructField("tables", TABLES_TYPE)])
 
     def parse_batches(batches):

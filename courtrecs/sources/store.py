@@ -97,7 +97,7 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
         marks = spark.read.text(f"{root.rstrip('/')}/snapshots/*/{MARKER}")
     except AnalysisException:
         return []
-    return sorted(r.value for r in marks.distinct().collect())
+    return sorted(r.value.split("\t")[0] for r in marks.distinct().collect())
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:

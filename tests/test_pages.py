@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from courtrecs.operators import extract
 from courtrecs.plans import page_jobs
-from courtrecs.sources.html import parse_tables
+from courtrecs.sources.html import parse_tables, parse_tables_text
 
 # Docket and case pages made up for the test.
 DOCKET_PAGE = """<table>
@@ -121,3 +123,20 @@ def test_terminal_party_pivot(spark):
     rows = extract.id_table_row_maps(F.col("tables"), "partyTable")
     got = parsed.select(_role_names(rows, "Plaintiff").alias("p"), _role_names(rows, "Defendant").alias("d")).first()
     assert (got.p, got.d) == ("ACME & CO, ZED LLC", None)
+
+
+@pytest.mark.parametrize(
+    "page, tables, texts",
+    [
+        ("<!-- <table id='x'><tr><td>old</td></tr></table> --><table id='y'><tr><td>new</td></tr></table>", ["y"], ["new"]),
+        ("<table id='a'><tr><td>1</td></tr></table><table id='b'><tr><td>2", ["a", "b"], ["1", "2"]),
+        ("<p>İİİ</p><table id='a'><tr><td>1</td></tr></table>", ["a"], ["1"]),
+        ("<tr><td>alone</td></tr><table id='a'><tr><td>1</td></tr></table>", ["a", None], ["1", "alone"]),
+    ],
+    ids=["commented out", "cut off", "letter that grows in lower case", "row outside a table"],
+)
+def test_whole_pages_are_parsed(page, tables, texts):
+    """Pages made up for the test."""
+    found = parse_tables_text(page)
+    assert [t["id"] for t in found] == tables
+    assert [c["text"] for t in found for r in t["rows"] for c in r["cells"]] == texts

@@ -49,3 +49,19 @@ def test_csv_backups_round_trip(spark, sf0001, tmp_path):
     backups.write_case_backups(part.limit(1), out)
     back = backups.read_case_backups(spark, out)
     assert back.count() == cases.count() - part.count() + 1
+
+
+def test_new_pages_are_published_into_a_used_root(spark, sf0001, tmp_path):
+    root, half = str(tmp_path / "pub"), str(tmp_path / "half")
+    for name in ("docket_pages", "case_pages", "stored_cases"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table if name == "stored_cases" else table.where("page_id % 2 = 0")).write.parquet(f"{half}/{name}.parquet")
+    publish_jobs.publish_tables(spark, half, root).count()
+    first = store.current_snapshot(spark, root)
+    published = publish_jobs.publish_tables(spark, sf0001, root)
+    assert store.current_snapshot(spark, root) != first
+    cases = {r.case_number for r in page_jobs.pages_to_cases(spark, sf0001).collect()}
+    assert cases - {None, "", "nan"} <= {r.case_number for r in published.collect()}
+    assert _sorted(store.read_snapshot_table(spark, root, "all_cases")) == _sorted(published)
+    publish_jobs.publish_tables(spark, sf0001, root)
+    assert len(store.complete_snapshots(spark, root)) == 2
