@@ -69,7 +69,12 @@ def licence_statements(pages: DataFrame, templates: dict[str, str]) -> DataFrame
     vectors, rarity, unseen = template_vectors(pages, templates)
     lines = pages.select("page_id", F.posexplode(page_lines(F.col("html"))).alias("place", "line"))
     lines = lines.select("page_id", "place", terms(F.col("line")).alias("terms"))
-    lines = lines.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(rarity)))))
+    # No term weighs more than an unknown one, so a line with k terms of the templates and u others
+    # has a cosine of at most k / sqrt(k * k + u). Saved, so that the terms are read once.
+    shared = F.size(F.filter("terms", lambda x: x.isin(*rarity)))
+    least = LEAST_COSINE**2 / (1 - LEAST_COSINE**2)
+    lines = lines.withColumn("shared", shared).where(shared * shared >= least * (F.size("terms") - shared)).where(shared > 0)
+    lines = lines.select("page_id", "place", "terms").checkpoint()
 
     def occurrences(words: str | Column, term: str | Column) -> Column:
         return F.size(F.filter(words, lambda x: x == term))
