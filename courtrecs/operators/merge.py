@@ -23,7 +23,7 @@ from courtrecs.operators.cleaning import lowercase_headers, q, valid_case_keys
 SIDE = "_side"
 
 
-def _ordered_value(value: Column, order: list[Column]) -> Column:
+def ordered_value(value: Column, order: list[Column]) -> Column:
     """A comparable (order..., value) struct, null when the value is null."""
     fields = [o.alias(f"o{i}") for i, o in enumerate(order)] + [value.alias("v")]
     return F.when(value.isNotNull(), F.struct(*fields))
@@ -44,7 +44,7 @@ def latest_values(
     """
     value_cols = [c for c in columns if c not in (key, date, count_column)]
     per_date = rows.groupBy(q(key).alias(key), q(date).alias(date)).agg(
-        *[F.max(_ordered_value(q(c), order)).alias(f"_m{i}") for i, c in enumerate(value_cols)],
+        *[F.max(ordered_value(q(c), order)).alias(f"_m{i}") for i, c in enumerate(value_cols)],
         F.count(F.lit(1)).alias("_n"),
     )
     out = per_date.groupBy(key).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtrecs import schemas
 from courtrecs.functions.dates import parse_flag, parse_int_text, store_date
 from courtrecs.functions.history import evicted_flag, parse_history, writ_flag
-from courtrecs.operators import cleaning, enrich
+from courtrecs.operators import cleaning, enrich, merge
 from courtrecs.plans import publish
 from courtrecs.session import new_run_dir
 from courtrecs.sources import backups
@@ -157,91 +157,52 @@ _SEQ_VALUE_COLUMNS = [c for c in schemas.CASE_COLUMNS if c not in ("case_number"
 ]
 
 
-def _fold_case(first_file, last_file, n_files, arrow_schema):
-    """Per-case fold of the store through each backup file in file-name order.
-
-    Each step is the upsert of one file's rows into the previous state: every
-    column takes the last non-null value by (date, scraped_on, side, record_no,
-    value), and num_hearings counts the step's rows at the output date. Steps in
-    which the case is absent leave its values unchanged and its count at 1.
-    """
-    import pyarrow as pa
-
-    def key(row, c):
-        so = row["scraped_on"]
-        rec = row["record_no"]
-        return (row["date"], so is not None, so if so is not None else 0, row["_side"], rec is not None,
-                rec if rec is not None else 0, row[c])
-
-    def merge_rows(cands):
-        out = {}
-        for c in _SEQ_VALUE_COLUMNS:
-            best = None
-            for r in cands:
-                if r[c] is None:
-                    continue
-                if best is None or key(r, c) > key(best, c):
-                    best = r
-            out[c] = best[c] if best is not None else None
-        count = sum(1 for r in cands if r["date"] == out["date"])
-        return out, count
-
-    def fold(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        stored = [r for r in rows if r["_side"] == 0]
-        files: dict[str, list] = {}
-        for r in rows:
-            if r["_side"] == 1:
-                files.setdefault(r["file_name"], []).append(r)
-        order = sorted(files)
-        state, count = None, 0
-        cands = stored
-        if stored and (not order or order[0] != first_file):
-            # The store is reduced by the first file's merge even when the case is absent from it.
-            state, count = merge_rows(stored)
-            cands = [dict(state, _side=0, record_no=None)]
-        for name in order:
-            state, count = merge_rows(cands + files[name])
-            cands = [dict(state, _side=0, record_no=None)]
-        if state is None:
-            return arrow_schema.empty_table()
-        # The count is that of the last file's step: recomputed there when the case is
-        # in the last file, the stored rows' own count after a single file, else 1.
-        in_last = bool(order) and order[-1] == last_file
-        if not in_last and (order or n_files >= 2):
-            count = 1
-        out = {"case_number": rows[0]["case_number"], **state, "num_hearings": count}
-        return pa.Table.from_pylist([out], schema=arrow_schema)
-
-    return fold
-
-
-_ARROW_TYPES = {"string": "string", "date": "date32", "int": "int32", "boolean": "bool_", "bigint": "int64"}
-
-
 def replay_backups_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store left after merging each backup file in turn, in file-name order.
 
-    Unlike :func:`replay_backups`, a merged row's values take the newest row's
-    date into later comparisons, so the steps do not commute and cannot be one
-    global merge. Each case folds independently: rows are grouped by case
-    number (one small group per case: its stored rows and its backup records)
-    and folded in a grouped-map Arrow stage. Only three scalars about the file
-    list (first, last, count) reach the driver.
+    A merged row carries the newest row's date into later comparisons, so the
+    steps cannot be one global merge. Rows are first reduced per case and file,
+    partially before each shuffle; what is left of a case is one row per file
+    that holds it, which an array fold merges in order. The stored rows are
+    merged together with the first file. Files without kept rows are steps too:
+    they recount a case as its one row.
     """
-    batch = replay_batch(spark, tables_dir)
-    stats = batch.agg(F.min("file_name"), F.max("file_name"), F.count_distinct("file_name")).first()
-    first_file, last_file, n_files = stats[0], stats[1], int(stats[2] or 0)
-    stored = cleaning.valid_case_keys(_store(spark, tables_dir)).withColumns(
-        {"_side": F.lit(0), "file_name": F.lit(None).cast("string"), "record_no": F.lit(None).cast("int")}
+    names = backup_records(spark, tables_dir).agg(F.min("file_name"), F.max("file_name")).first()
+    first_file, last_file = (F.lit(n).cast("string") for n in names)
+    stored = cleaning.valid_case_keys(_store(spark, tables_dir)).withColumn(merge.SIDE, F.lit(0))
+    batch = cleaning.valid_case_keys(replay_batch(spark, tables_dir)).withColumn(merge.SIDE, F.lit(1))
+    rows = stored.unionByName(batch, allowMissingColumns=True)
+
+    columns = [c for c in _SEQ_VALUE_COLUMNS if c != "date"]
+    order = [F.col(c) for c in ("date", "scraped_on", merge.SIDE, "record_no")]
+    step = F.when(F.col("file_name") > first_file, F.col("file_name")).alias("step")
+    per_date = rows.groupBy("case_number", step, "date").agg(
+        *[F.max(merge.ordered_value(F.col(c), order)).alias(c) for c in columns], F.count("*").alias("n")
     )
-    rows = stored.unionByName(cleaning.valid_case_keys(batch).withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    cols = ["case_number", *_SEQ_VALUE_COLUMNS, "num_hearings"]
-    rows = rows.select(*cols[:-1], "_side", "file_name", "record_no")
-    schema = schemas.case_schema(schemas.STORE_NOTES_COLUMNS)
-    out_schema = type(schema)([schema[c] for c in cols])
-    import pyarrow as pa
-
-    arrow_schema = pa.schema([(f.name, getattr(pa, _ARROW_TYPES[f.dataType.simpleString()])()) for f in out_schema.fields])
-    folded = rows.groupBy("case_number").applyInArrow(_fold_case(first_file, last_file, n_files, arrow_schema), out_schema)
-    return folded.select(*schemas.CASE_COLUMNS, *schemas.STORE_NOTES_COLUMNS)
+    per_file = per_date.groupBy("case_number", "step").agg(
+        *[F.max(c).alias(c) for c in columns], F.max_by("n", "date").alias("n"), F.max("date").alias("date")
+    )
+    steps = per_file.groupBy("case_number").agg(
+        F.sort_array(F.collect_list(F.struct("step", "date", "n", *columns))).alias("steps")
+    )
+
+    def state(step, date, n, values):
+        return F.struct(step.alias("step"), date.alias("date"), n.alias("n"), *[v.alias(c) for c, v in values.items()])
+
+    def merged(old, new):
+        def value(c):
+            # The state is one stored row: at an equal date and scrape day the file's row comes later.
+            later = F.struct(old["date"], old["scraped_on"]) > F.struct(new[c]["o0"], new[c]["o1"])
+            return F.when(new[c].isNull() | (old[c].isNotNull() & later), old[c]).otherwise(new[c]["v"])
+
+        date = F.greatest(old["date"], new["date"])
+        n = (old["date"] == date).cast("bigint") + F.when(new["date"] == date, new["n"]).otherwise(F.lit(0))
+        return state(new["step"], date, n, {c: value(c) for c in columns})
+
+    begin = F.col("steps")[0]
+    begin = state(begin["step"], begin["date"], begin["n"], {c: begin[c]["v"] for c in columns})
+    rest = F.slice("steps", F.lit(2), F.size("steps"))
+    final = steps.select("case_number", F.aggregate(rest, begin, merged).alias("s"))
+    counted = first_file.eqNullSafe(last_file) | F.col("s.step").eqNullSafe(last_file)
+    out = final.select("case_number", "s.date", *[f"s.{c}" for c in columns], F.when(counted, F.col("s.n")).otherwise(F.lit(1)).cast("bigint").alias("num_hearings"))
+    return out.select(*schemas.CASE_COLUMNS, *schemas.STORE_NOTES_COLUMNS)
