@@ -89,12 +89,6 @@ def evicted_flag(entries: Column) -> Column:
     return writ_flag(entries) & ~F.coalesce(cancelled, F.lit(False))
 
 
-def outcome_flags(history: Column) -> tuple[Column, Column]:
-    """(writ_of_restitution, evicted_flag) computed from a packed history."""
-    entries = parse_history(history)
-    return writ_flag(entries), evicted_flag(entries)
-
-
 def actions_by_time(entries: Column) -> Column:
     """Entries ordered by ts ascending (undated last), ties by pos, as (ts, action, status)."""
     keyed = F.transform(

@@ -8,8 +8,6 @@ are matched to their latest case page with one aggregation on the key.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,8 @@ from courtrecs.functions.casenum import case_url, docket_url
 from courtrecs.functions.dates import calendar_parts
 from courtrecs.functions.history import evicted_flag, parse_history, writ_flag
 from courtrecs.operators import extract, merge, rollups
+from courtrecs.session import new_run_dir, shared_root
+from courtrecs.sources import backups, store
 from courtrecs.sources.html import parse_tables
 from courtrecs.tables import read_table
 
@@ -193,6 +193,12 @@ def pack_action_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- docket -> case page
 
 
+def without_private_data(records: DataFrame) -> DataFrame:
+    """Records of other case types lose what names their parties, so that no job stores or moves it."""
+    named = ["case_title", "plaintiff", "defendant", "plaintiff_attorney", "defendant_attorney", "action_history"]
+    return records.withColumns({c: F.when(F.col("type") == "FED", F.col(c)) for c in named})
+
+
 def latest_fetch_per_key(records: DataFrame) -> DataFrame:
     """Per docket key, the record of the latest fetch (ties: larger page_id) and the fetch count.
 
@@ -228,7 +234,7 @@ def match_keys(keys: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def matched_records(dockets: DataFrame, pages: DataFrame) -> DataFrame:
     """Every distinct docket key with its chosen case record (null when no page) and reason."""
-    return match_keys(distinct_docket_of(dockets), latest_fetch_per_key(case_records_all(pages)))
+    return match_keys(distinct_docket_of(dockets), latest_fetch_per_key(without_private_data(case_records_all(pages))))
 
 
 def rejects_of(matched: DataFrame) -> DataFrame:
@@ -260,25 +266,41 @@ def case_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects_of(matched_records(docket_pages(spark, tables_dir), case_pages(spark, tables_dir)))
 
 
-def pages_to_cases_of(dockets: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(enriched FED case rows, rejected docket keys) from docket and case pages."""
-    matched = matched_records(dockets, pages)
-    return cases_of(matched), rejects_of(matched)
+def page_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched FED case rows of all landed pages, one per docket hearing; writes nothing."""
+    return cases_of(matched_records(docket_pages(spark, tables_dir), case_pages(spark, tables_dir)))
+
+
+def save_report(report: DataFrame, out_root: str, name: str) -> DataFrame:
+    """Write a report of this run beside those of earlier runs (``<name>/run=<id>``), and read it back."""
+    path = f"{out_root}/{name}/run={store.new_snapshot_id()}"
+    report.write.parquet(path)
+    return report.sparkSession.read.parquet(path)
+
 
+def save_cases(dockets: DataFrame, pages: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Case rows and rejected docket keys of the pages, parsed once; writes ``backups/`` and ``rejects/``."""
+    shared_root(dockets.sparkSession)
+    matched = matched_records(dockets, pages).checkpoint()
+    cases = cases_of(matched)
+    backups.write_case_backups(cases, f"{out_root}/backups")
+    return cases, save_report(rejects_of(matched), out_root, "rejects")
 
-def pages_to_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cases, _ = pages_to_cases_of(docket_pages(spark, tables_dir), case_pages(spark, tables_dir))
-    return cases
+
+def pages_to_cases(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Enriched FED case rows, one per docket hearing.
+
+    Also writes the rows as CSV backups and the keys whose page is missing or
+    unreadable, under ``out_root`` (a new shared folder unless given).
+    """
+    out_root = out_root or new_run_dir(spark, "pages_to_cases")
+    return save_cases(docket_pages(spark, tables_dir), case_pages(spark, tables_dir), out_root)[0]
 
 
 def pages_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly totals from pages alone: each case once, in the week of its latest hearing."""
-    cases = pages_to_cases(spark, tables_dir)
+    cases = page_cases(spark, tables_dir)
     columns = [c for c in schemas.CASE_COLUMNS if c != "num_hearings"]
     latest = merge.latest_values(cases, columns, [F.col("date"), F.col("scraped_on"), F.col("room")], count_column=None)
     year, _, week = calendar_parts(F.col("date"))
     return rollups.weekly_totals(latest.withColumns({"year": year, "week": week}))
-
-
-def parse_date_arg(value) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))

@@ -27,7 +27,7 @@ def _pages_batch(spark: SparkSession, tables_dir: str, job: str = "pages", where
 def publish_tables(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
     """Merge the cases of all landed pages into the stored table and publish a snapshot."""
     root = publish_root or new_run_dir(spark, "publish")
-    batch = page_jobs.pages_to_cases(spark, tables_dir)
+    batch = page_jobs.page_cases(spark, tables_dir)
     batch_id = _pages_batch(spark, tables_dir)
     return publish.publish_batch(spark, root, batch, batch_id, store_jobs.case_table_scan(spark, tables_dir))
 
@@ -40,7 +40,7 @@ def publish_restart(spark: SparkSession, tables_dir: str, publish_root: str | No
     ignored and the batch is merged into the last complete one.
     """
     root = publish_root or new_run_dir(spark, "publish")
-    batch = page_jobs.pages_to_cases(spark, tables_dir)
+    batch = page_jobs.page_cases(spark, tables_dir)
     initial = store_jobs.case_table_scan(spark, tables_dir)
     batch_id = _pages_batch(spark, tables_dir)
     publish.publish_batch(spark, root, batch, batch_id, initial)
@@ -64,23 +64,18 @@ def date_range_publish_run(
     in_range = page_jobs.in_range(first_date, last_date, rooms)
     dockets = page_jobs.docket_pages(spark, tables_dir, in_range)
     pages = page_jobs.case_pages(spark, tables_dir, in_range)
-    matched = page_jobs.matched_records(dockets, pages).checkpoint(eager=True)
-    cases = page_jobs.cases_of(matched)
-    rejects = page_jobs.rejects_of(matched)
+    cases, rejects = page_jobs.save_cases(dockets, pages, out_root)
     grid = page_jobs.docket_grid(spark, first_date, last_date, rooms)
     missing = grid.join(dockets.select("date", "room"), ["date", "room"], "left_anti")
-
-    backups.write_case_backups(cases, f"{out_root}/backups")
-    rejects.write.mode("overwrite").parquet(f"{out_root}/rejects")
-    missing.write.mode("overwrite").parquet(f"{out_root}/missing_dockets")
+    missing = page_jobs.save_report(missing, out_root, "missing_dockets")
     batch_id = _pages_batch(spark, tables_dir, f"pages:{first_date}:{last_date}:{','.join(rooms)}", in_range)
     all_cases = publish.publish_batch(spark, out_root, cases, batch_id, store_jobs.case_table_scan(spark, tables_dir))
     return {
         "all_cases": all_cases,
         "weekly_totals": publish.published_table(spark, out_root, "weekly_totals", batch_id),
         "monthly_totals": publish.published_table(spark, out_root, "monthly_totals", batch_id),
-        "rejects": spark.read.parquet(f"{out_root}/rejects"),
-        "missing_dockets": spark.read.parquet(f"{out_root}/missing_dockets"),
+        "rejects": rejects,
+        "missing_dockets": missing,
     }
 
 
@@ -94,7 +89,7 @@ def date_range_publish(
 def csv_backup_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the page cases as CSV backups per (date, room) and read them back typed."""
     out_dir = out_dir or new_run_dir(spark, "backups")
-    backups.write_case_backups(page_jobs.pages_to_cases(spark, tables_dir), out_dir)
+    backups.write_case_backups(page_jobs.page_cases(spark, tables_dir), out_dir)
     return backups.read_case_backups(spark, out_dir)
 
 
@@ -109,7 +104,7 @@ def merge_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table upserted with the cases of all landed pages."""
     from courtrecs.operators import merge
 
-    return merge.merge_batch(store_jobs.case_table_scan(spark, tables_dir), page_jobs.pages_to_cases(spark, tables_dir))
+    return merge.merge_batch(store_jobs.case_table_scan(spark, tables_dir), page_jobs.page_cases(spark, tables_dir))
 
 
 def carry_notes(spark: SparkSession, tables_dir: str) -> DataFrame:

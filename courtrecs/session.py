@@ -43,11 +43,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``; when a session has none (a local test
-    session), one is derived from the warehouse folder and registered.
+    Read from ``spark.checkpoint.dir``; when a local session has none, one is
+    derived from the warehouse folder and registered. On a cluster that setting
+    is required, as executors could not read a folder of one machine.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)

@@ -58,11 +58,6 @@ def restore_types(raw: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def empty_store(spark: SparkSession, notes: list[str] | None = None) -> DataFrame:
-    """A typed store with no rows, for a first load."""
-    return spark.createDataFrame([], schemas.case_schema(notes if notes is not None else schemas.STORE_NOTES_COLUMNS))
-
-
 def new_snapshot_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:12]}"

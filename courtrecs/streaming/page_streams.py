@@ -28,19 +28,18 @@ from courtrecs.tables import read_table
 
 
 def page_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream of the ``<name>*.parquet`` files landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of what lands in ``folder`` as ``<name>*.parquet``, be it files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def _read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col("batch") < before) if before is not None else df
 
 
 def _run(stream: DataFrame, handler, state_dir: str, stop_after: int | None = None) -> None:
@@ -65,15 +64,11 @@ def _run(stream: DataFrame, handler, state_dir: str, stop_after: int | None = No
 
 
 def stream_docket_entries(spark: SparkSession, stream: DataFrame, state_dir: str, stop_after: int | None = None) -> None:
-    """Append the docket entries not seen in earlier batches to ``<state>/entries``."""
+    """Append each batch's distinct docket entries to ``<state>/entries``; repeats go when it is read."""
     log = f"{state_dir}/entries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = page_jobs.distinct_docket_of(batch)
-        seen = _read_log(spark, log, before=batch_id)
-        if seen is not None:
-            keys = keys.join(seen.select(*page_jobs.DOCKET_KEY), page_jobs.DOCKET_KEY, "left_anti")
-        keys.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        page_jobs.distinct_docket_of(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     _run(stream, handle, state_dir, stop_after)
 
@@ -83,12 +78,15 @@ def docket_entries(spark: SparkSession, state_dir: str) -> DataFrame:
     log = _read_log(spark, f"{state_dir}/entries")
     if log is None:
         return spark.createDataFrame([], "case_number string, date date, room string")
-    return log.select(*page_jobs.DOCKET_KEY)
+    return log.select(*page_jobs.DOCKET_KEY).distinct()
 
 
-def docket_stream_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct docket entries maintained from a stream of docket page files."""
-    state = new_run_dir(spark, "streams")
+def docket_stream_rows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Distinct docket entries maintained from a stream of docket page files.
+
+    Called again with the same ``state_dir``, it reads only what has landed since.
+    """
+    state = state_dir or new_run_dir(spark, "streams")
     schema = read_table(spark, tables_dir, "docket_pages").schema
     stream_docket_entries(spark, page_stream(spark, tables_dir, "docket_pages", schema), state)
     return docket_entries(spark, state)
@@ -102,7 +100,7 @@ def stream_case_fetches(spark: SparkSession, stream: DataFrame, state_dir: str,
     log = f"{state_dir}/fetches"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        best = page_jobs.latest_fetch_per_key(page_jobs.case_records_all(batch))
+        best = page_jobs.latest_fetch_per_key(page_jobs.without_private_data(page_jobs.case_records_all(batch)))
         best.select(*page_jobs.DOCKET_KEY, "_rec").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     _run(stream, handle, state_dir, stop_after)
@@ -131,19 +129,20 @@ def upserted_store(spark: SparkSession, tables_dir: str, state_dir: str) -> tupl
     return merged, page_jobs.rejects_of(matched)
 
 
-def case_pages_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored cases upserted from a stream of case page files."""
-    state = new_run_dir(spark, "streams")
+def case_pages_stream_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored cases upserted from a stream of case page files.
+
+    Called again with the same ``state_dir``, it parses only the pages landed
+    since. The docket keys without a readable page are written to its ``rejects``.
+    """
+    state = state_dir or new_run_dir(spark, "streams")
     schema = read_table(spark, tables_dir, "case_pages").schema
     stream_case_fetches(spark, page_stream(spark, tables_dir, "case_pages", schema), state)
-    merged, _ = upserted_store(spark, tables_dir, state)
+    merged, rejects = upserted_store(spark, tables_dir, state)
+    page_jobs.save_report(rejects, state, "rejects")
     return merged
 
 
-def weekly_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Weekly totals of the store kept current from a stream of case page files."""
-    state = new_run_dir(spark, "streams")
-    schema = read_table(spark, tables_dir, "case_pages").schema
-    stream_case_fetches(spark, page_stream(spark, tables_dir, "case_pages", schema), state)
-    merged, _ = upserted_store(spark, tables_dir, state)
-    return rollups.weekly_totals(cleaning.fed_cases(merged))
+    return rollups.weekly_totals(cleaning.fed_cases(case_pages_stream_upsert(spark, tables_dir, state_dir)))

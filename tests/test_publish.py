@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from courtrecs.operators import merge
-from courtrecs.plans import page_jobs, publish, publish_jobs, store_jobs
+from courtrecs.plans import legacy_jobs, page_jobs, publish, publish_jobs, store_jobs
 from courtrecs.sources import backups, store
 
 
@@ -65,3 +65,25 @@ def test_new_pages_are_published_into_a_used_root(spark, sf0001, tmp_path):
     assert _sorted(store.read_snapshot_table(spark, root, "all_cases")) == _sorted(published)
     publish_jobs.publish_tables(spark, sf0001, root)
     assert len(store.complete_snapshots(spark, root)) == 2
+
+
+def test_csv_backups_keep_odd_texts_apart(spark, sf0001, tmp_path):
+    texts = ["", None, "\\N", '"', " a ", "a\nb", '""', ",", "null"]
+    case = page_jobs.page_cases(spark, sf0001).limit(1)
+    odd = spark.createDataFrame([(t,) for t in texts], "odd string")
+    cases = case.crossJoin(odd).withColumn("case_title", F.col("odd")).drop("odd")
+    out = str(tmp_path / "odd")
+    backups.write_case_backups(cases, out)
+    assert _sorted(backups.read_case_backups(spark, out)) == _sorted(cases)
+
+
+def test_jobs_leave_their_reports(spark, sf0001, tmp_path):
+    pages, tabs = str(tmp_path / "pages"), str(tmp_path / "tabs")
+    cases = page_jobs.pages_to_cases(spark, sf0001, pages)
+    assert _sorted(backups.read_case_backups(spark, f"{pages}/backups")) == _sorted(cases)
+    rejects = spark.read.parquet(f"{pages}/rejects").drop("run")
+    assert _sorted(rejects) == _sorted(page_jobs.case_rejects(spark, sf0001))
+    legacy_jobs.consolidate_tabs(spark, sf0001, tabs)
+    assert _sorted(spark.read.parquet(f"{tabs}/dropped_rows").drop("run")) == _sorted(legacy_jobs.drop_bad_dates(spark, sf0001))
+    gate = legacy_jobs.schema_gate(spark, sf0001).where("status <> 'read'")
+    assert _sorted(spark.read.parquet(f"{tabs}/skipped_tabs").drop("run")) == _sorted(gate)

@@ -41,3 +41,26 @@ def test_case_page_upsert_stream_equals_one_merge(spark, sf0001, tmp_path):
     got, _ = page_streams.upserted_store(spark, sf0001, state)
     want = merge.merge_batch(store_jobs.case_table_scan(spark, sf0001), page_jobs.pages_to_cases(spark, sf0001))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_registered_streams_resume_over_folder_tables(spark, sf0001, tmp_path):
+    land, state = str(tmp_path / "land"), str(tmp_path / "state")
+    names = ("docket_pages", "case_pages", "stored_cases")
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names}
+    for name, table in tables.items():
+        first = table if name == "stored_cases" else table.where("page_id % 2 = 0")
+        first.write.parquet(f"{land}/{name}.parquet")
+    page_streams.docket_stream_rows(spark, land, f"{state}/dockets").count()
+    page_streams.case_pages_stream_upsert(spark, land, f"{state}/cases").count()
+    for name in names[:2]:
+        tables[name].where("page_id % 2 = 1").write.mode("append").parquet(f"{land}/{name}.parquet")
+    dockets = page_streams.docket_stream_rows(spark, land, f"{state}/dockets")
+    assert sorted(map(tuple, dockets.collect())) == sorted(map(tuple, page_jobs.distinct_docket(spark, sf0001).collect()))
+    got = page_streams.case_pages_stream_upsert(spark, land, f"{state}/cases")
+    want = merge.merge_batch(store_jobs.case_table_scan(spark, sf0001), page_jobs.page_cases(spark, sf0001))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    log = spark.read.parquet(f"{state}/cases/fetches")
+    assert log.where("_rec.type <> 'FED' and _rec.plaintiff is not null").count() == 0
+    rejects = spark.read.parquet(f"{state}/cases/rejects")
+    last = rejects.where(rejects.run == rejects.agg({"run": "max"}).first()[0])
+    assert last.count() == page_jobs.case_rejects(spark, sf0001).count()
