@@ -69,6 +69,17 @@ def _segments(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
                 yield row, at, part, np.array([0, len(part)])
 
 
+def _squeeze(data: bytes) -> bytes:
+    """Compressed bytes after their full length, so that a shuffle writes less to disk."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restore(column: pa.ChunkedArray) -> bytes:
+    """The bytes of all rows that ``_squeeze`` has compressed, joined."""
+    rows = column.to_pylist()
+    return b"".join(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in rows)
+
+
 def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """One row for each bucket, its columns packed as bytes, so that a shuffle moves few rows."""
     order = np.argsort(bucket.astype(np.int32), kind="stable")
@@ -77,12 +88,12 @@ def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], buckets: int)
     packed = {k: v[order] for k, v in columns.items()}
     return pa.RecordBatch.from_pydict(
         {"bucket": pa.array(used, pa.int32())}
-        | {k: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()) for k, v in packed.items()}
+        | {k: pa.array([_squeeze(v[cuts[b] : cuts[b + 1]].tobytes()) for b in used], pa.binary()) for k, v in packed.items()}
     )
 
 
 def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
+    return np.frombuffer(_restore(column), dtype=dtype)
 
 
 def _anchors(buckets: int):
@@ -178,7 +189,7 @@ def _cut_out(buckets: int):
             sent = order[~decided[order]]
             out = _by_bucket(bucket, {"owner": owner, "start": start, "size": np.where(decided, size | 128, size)}, buckets)
             cuts = np.searchsorted(bucket[sent], np.append(out.column("bucket").to_numpy(), buckets))
-            joined = [b"".join([texts[k] for k in sent[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+            joined = [_squeeze(b"".join([texts[k] for k in sent[a:b]])) for a, b in zip(cuts[:-1], cuts[1:])]
             yield out.append_column("text", pa.array(joined, pa.binary()))
 
     return run
@@ -228,7 +239,7 @@ def _repeated(batches):
             out = [(owner[decided], start[decided] * 128 + (size[decided] & 127))]
             owner, start, size = owner[~decided], start[~decided], size[~decided].astype(np.int64)
             if len(owner):
-                data = b"".join(part["text"].to_pylist())
+                data = _restore(part["text"])
                 offsets = pa.py_buffer(np.r_[0, np.cumsum(size)])
                 texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, offsets, pa.py_buffer(data)])
                 texts = texts.dictionary_encode()
