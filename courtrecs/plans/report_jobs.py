@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtrecs.functions.dates import canonical_date, week_start
-from courtrecs.functions.history import evicted_flag, last_writ_time, normalize_action, parse_history
+from courtrecs.functions.history import evicted_flag, last_writ_time, normalize_action, parse_history, writ_flag
+from courtrecs.operators import extract
+from courtrecs.operators.components import connected_components
 from courtrecs.plans import county_jobs, page_jobs, publish_jobs, store_jobs
+from courtrecs.session import shared_root
 
 
 def docket_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +112,55 @@ def batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     change = F.when(F.col("known").isNull(), "new").when(~same, "changed")
     columns = [name for c in watched for name in (f"old_{c}", c)]
     return both.select("case_number", change.alias("change"), *columns).where("change is not null")
+
+
+def landlord_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landlords that are plaintiffs of one eviction case, directly or through others, with the size of their group.
+
+    Names are compared by letters and digits only. All plaintiffs of a case are in one group, so a
+    case is linked to its first landlord alone and counted once there, however many sue in it.
+    """
+    shared_root(spark)
+    parsed = page_jobs.parsed_case_pages(page_jobs.case_pages(spark, tables_dir))
+    records = extract.case_records(parsed, ["case_number", "tables"]).where("reject_reason is null and type = 'FED'")
+    parties = F.flatten(F.transform(extract.tables_with_class(F.col("tables"), "party"), extract.kept_row_maps))
+    plaintiffs = F.filter(parties, lambda m: m["Party Type"] == F.lit("PLAINTIFF"))
+    names = records.select("case_number", F.explode(F.transform(plaintiffs, lambda m: m["Name"])).alias("name"))
+    named = names.select("case_number", normalize_action(F.col("name")).alias("key"), F.trim("name").alias("landlord"))
+    named = named.where("key <> ''").groupBy("case_number", "key").agg(F.min("landlord").alias("landlord")).checkpoint()
+
+    landlords = named.groupBy("key").agg(F.min("landlord").alias("landlord"))
+    suits = named.select("case_number", "key").join(landlords, "key").select("case_number", "landlord")
+    cases = suits.groupBy("case_number").agg(F.min("landlord").alias("first"))
+    links = suits.join(cases, "case_number").select(F.col("landlord").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(links).withColumnRenamed("id", "landlord")
+    members = landlords.select("landlord").join(groups, "landlord", "left")
+    members = members.select("landlord", F.coalesce("component", "landlord").alias("group_name"))
+
+    heard = cases.groupBy(F.col("first").alias("landlord")).agg(F.count("*").alias("cases"))
+    sizes = members.join(heard, "landlord", "left").groupBy("group_name")
+    sizes = sizes.agg(F.count("*").alias("group_landlords"), F.sum("cases").alias("group_cases"))
+    return members.join(sizes, "group_name").select("landlord", "group_name", "group_landlords", "group_cases")
+
+
+def outcome_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each case's outcome, and from when to when, by its page fetches in time order.
+
+    Neighbouring fetches with equal flags are one version. Rows are reduced to flags before the one shuffle by case.
+    """
+    records = page_jobs.case_records_all(page_jobs.case_pages(spark, tables_dir))
+    records = records.where("reject_reason is null and type = 'FED'")
+    parsed = records.select("case_number", "page_id", "fetched_at", parse_history(F.col("action_history")).alias("entries"))
+    flags = {"writ_of_restitution": writ_flag(F.col("entries")), "evicted_flag": evicted_flag(F.col("entries"))}
+    fetches = parsed.withColumns(flags).drop("entries").repartition("case_number").dropDuplicates(["case_number", "page_id"])
+
+    order = Window.partitionBy("case_number").orderBy("fetched_at", "page_id")
+    before = F.lag(F.struct(*flags)).over(order)
+    fetches = fetches.withColumn("changed", (~F.struct(*flags).eqNullSafe(before)).cast("int"))
+    fetches = fetches.withColumn("version_no", F.sum("changed").over(order).cast("int"))
+    versions = fetches.groupBy("case_number", "version_no", *flags).agg(
+        F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetches")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("case_number").orderBy("version_no"))
+    versions = versions.withColumn("valid_to", following)
+    return versions.select("case_number", "version_no", "valid_from", "valid_to", *flags, "fetches")
