@@ -46,56 +46,46 @@ def page_directory(url: Column) -> Column:
     return F.lower(F.regexp_replace(path, r"/[^/]*$", ""))
 
 
-def template_vectors(pages: DataFrame, templates: dict[str, str]) -> tuple[dict[str, dict[str, float]], dict[str, float], float]:
-    """TF-IDF vectors of the templates, the rarity of their terms, and that of a term that no page holds.
+def template_vectors(pages: DataFrame, templates: dict[str, str]) -> tuple[dict[str, set[str]], dict[str, float], float]:
+    """The terms of the templates, their weights, and that of a term that no page holds.
 
-    The rarities count over all pages. Only terms of the templates are counted, so
+    The weights are rarities, counted over all pages. Only terms of the templates are counted, so
     what comes back is as small as the parameter that names them.
     """
     named = pages.sparkSession.createDataFrame(sorted(templates.items()), "licence string, template string")
-    found = {r.licence: r.terms for r in named.select("licence", terms(F.col("template")).alias("terms")).collect()}
-    known = sorted({t for own in found.values() for t in own})
+    found = {r.licence: set(r.terms) for r in named.select("licence", terms(F.col("template")).alias("terms")).collect()}
+    known = sorted(set().union(*found.values()))
     held = F.array_intersect(F.flatten(F.transform(page_lines(F.col("html")), terms)), F.array(*map(F.lit, known)))
     counts = pages.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("term")).groupBy("term").count()
     counts = {r.term: r["count"] for r in counts.collect()}
     n = counts.get("", 0)  # every page that has a text adds one empty term
-    rarity = {t: math.log((n + 1) / (counts.get(t, 0) + 1)) + 1 for t in known}
-    vectors = {k: {t: own.count(t) * rarity[t] for t in own} for k, own in found.items()}
-    return vectors, rarity, math.log(n + 1) + 1
+    return found, {t: math.log((n + 1) / (counts.get(t, 0) + 1)) + 1 for t in known}, math.log(n + 1) + 1
 
 
 def licence_statements(pages: DataFrame, templates: dict[str, str]) -> DataFrame:
-    """``(page_id, licence, similarity, in_header)``: the most similar statement of each page that has one."""
-    vectors, rarity, unseen = template_vectors(pages, templates)
-    lines = pages.select("page_id", F.posexplode(page_lines(F.col("html"))).alias("place", "line"))
-    lines = lines.select("page_id", "place", terms(F.col("line")).alias("terms"))
-    # No term weighs more than an unknown one, so a line with k terms of the templates and u others
-    # has a cosine of at most k / sqrt(k * k + u). Saved, so that the terms are read once.
-    shared = F.size(F.filter("terms", lambda x: x.isin(*rarity)))
-    least = LEAST_COSINE**2 / (1 - LEAST_COSINE**2)
-    lines = lines.withColumn("shared", shared).where(shared * shared >= least * (F.size("terms") - shared)).where(shared > 0)
-    lines = lines.select("page_id", "place", "terms").checkpoint()
-
-    def occurrences(words: str | Column, term: str | Column) -> Column:
-        return F.size(F.filter(words, lambda x: x == term))
-
-    times = {t: occurrences("terms", t) for t in rarity}
-    others = F.filter("terms", lambda x: ~x.isin(*rarity))
-    square = sum((F.pow(times[t] * w, 2.0) for t, w in rarity.items()), F.lit(0.0))
-    square += F.aggregate(
-        F.array_distinct(others),
-        F.lit(0.0),
-        lambda s, t: s + F.pow(occurrences(others, t) * unseen, 2.0),
-    )
-    lines = lines.select("page_id", "place", *(times[t].alias(f"times_{k}") for k, t in enumerate(rarity)), F.sqrt(square).alias("length"))
-    place = {t: F.col(f"times_{k}") for k, t in enumerate(rarity)}
+    """``(page_id, licence, similarity, in_header)``: the most similar statement of each page that has one.
+
+    A term counts once in a line, however often it stands there.
+    """
+    template_terms, weight, unseen = template_vectors(pages, templates)
+    known = F.array(*map(F.lit, weight))
+    line_terms = F.transform(page_lines(F.col("html")), lambda line: F.array_distinct(terms(line)))
+    described = F.transform(line_terms, lambda t: F.struct(F.size(t).alias("n"), F.array_intersect(t, known).alias("shared")))
+    lines = pages.select("page_id", F.posexplode(described).alias("place", "line")).select("page_id", "place", "line.*")
+    # No term weighs more than an unknown one, so the cosine is at most the root of the share of known terms.
+    lines = lines.where((F.size("shared") > 0) & (F.size("shared") >= LEAST_COSINE**2 * F.col("n")))
+
+    def square(names) -> Column:
+        held = (F.when(F.array_contains("shared", t), weight[t] ** 2).otherwise(0.0) for t in sorted(names))
+        return sum(held, F.lit(0.0))
+
+    length = F.sqrt(square(weight) + (F.col("n") - F.size("shared")) * unseen**2)
     cosines = []
-    for licence, vector in vectors.items():
-        size = math.sqrt(sum(w * w for w in vector.values()))
-        dot = sum((place[t] * (rarity[t] * w) for t, w in vector.items()), F.lit(0.0))
-        cosines.append(F.struct((dot / (F.col("length") * size)).alias("similarity"), F.lit(licence).alias("licence")))
-    best = F.array_max(F.array(*cosines))
-    found = lines.select("page_id", "place", best.alias("best")).where(F.col("best.similarity") >= LEAST_COSINE)
+    for licence, names in template_terms.items():
+        size = math.sqrt(sum(weight[t] ** 2 for t in names))
+        cosines.append(F.struct((square(names) / (length * size)).alias("similarity"), F.lit(licence).alias("licence")))
+    found = lines.select("page_id", "place", F.array_max(F.array(*cosines)).alias("best"))
+    found = found.where(F.col("best.similarity") >= LEAST_COSINE)
     best = found.groupBy("page_id").agg(F.max("best").alias("best"), (F.min("place") == 0).alias("in_header"))
     return best.select("page_id", "best.licence", "best.similarity", "in_header")
 
