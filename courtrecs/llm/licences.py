@@ -1,6 +1,6 @@
 """Licences of pages: statements matched to templates, and inheritance down the directories.
 
-Lines are compared with short templates by the cosine of their TF-IDF vectors. A
+Runs of words are compared with short notices by the cosine of their TF-IDF vectors. A
 page whose header is such a statement is a licence file and holds for its
 directory and all below it; a page without a statement of its own takes the
 licence of the nearest directory above it that has one.
@@ -8,7 +8,8 @@ licence of the nearest directory above it that has one.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +22,35 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style 3-Clause license.",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0.",
     "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+# Other common wordings.
+OTHER_NOTICES = [
+    ("Apache-2.0", "Released under the Apache 2.0 License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("GPL-3.0", "Released under the GNU GPL v3."),
+    ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0."),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+]
+# Words of notices that do not tell one licence from another. All others of a notice must stand in a statement.
+PLAIN_WORDS = set(
+    "a by code governed international is license licensed of released source subject terms the this to under use version work".split()
+)
 LEAST_COSINE = 0.7
 
 
 def terms(text: Column) -> Column:
-    """Lower-case words and numbers; a version such as 2.0 and a hyphenated name stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Lower-case words and numbers; a version such as 2.0, a hyphenated name and a code such as CC BY-NC stay whole."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\bcc by(?:-[a-z]+)*|[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def page_lines(html: Column) -> Column:
@@ -46,47 +65,71 @@ def page_directory(url: Column) -> Column:
     return F.lower(F.regexp_replace(path, r"/[^/]*$", ""))
 
 
-def template_vectors(pages: DataFrame, templates: dict[str, str]) -> tuple[dict[str, set[str]], dict[str, float], float]:
-    """The terms of the templates, their weights, and that of a term that no page holds.
+def page_counts(pages: DataFrame) -> DataFrame:
+    """``(term, count)``: how many pages hold each word. An empty term counts the pages that are not null."""
+    held = F.array_distinct(terms(F.array_join(page_lines(F.col("html")), "\n")))
+    return pages.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("term")).groupBy("term").count()
 
-    The weights are rarities, counted over all pages. Only terms of the templates are counted, so
-    what comes back is as small as the parameter that names them.
-    """
-    named = pages.sparkSession.createDataFrame(sorted(templates.items()), "licence string, template string")
-    found = {r.licence: set(r.terms) for r in named.select("licence", terms(F.col("template")).alias("terms")).collect()}
-    known = sorted(set().union(*found.values()))
-    held = F.array_intersect(F.flatten(F.transform(page_lines(F.col("html")), terms)), F.array(*map(F.lit, known)))
-    counts = pages.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("term")).groupBy("term").count()
-    counts = {r.term: r["count"] for r in counts.collect()}
-    n = counts.get("", 0)  # every page that has a text adds one empty term
-    return found, {t: math.log((n + 1) / (counts.get(t, 0) + 1)) + 1 for t in known}, math.log(n + 1) + 1
+
+def rarity(pages: int, count: Column) -> Column:
+    """The weight of a word that so many of all pages hold."""
+    return F.log(F.lit(pages + 1.0) / (F.coalesce(count, F.lit(0)) + 1)) + 1
 
 
-def licence_statements(pages: DataFrame, templates: dict[str, str]) -> DataFrame:
+def licence_statements(pages: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
     """``(page_id, licence, similarity, in_header)``: the most similar statement of each page that has one.
 
-    A term counts once in a line, however often it stands there.
+    A notice is compared with every run of words in a line that starts with a word of the notice and
+    holds all that name its licence, so that what stands before and after a statement does not count.
     """
-    template_terms, weight, unseen = template_vectors(pages, templates)
-    known = F.array(*map(F.lit, weight))
-    line_terms = F.transform(page_lines(F.col("html")), lambda line: F.array_distinct(terms(line)))
-    described = F.transform(line_terms, lambda t: F.struct(F.size(t).alias("n"), F.array_intersect(t, known).alias("shared")))
-    lines = pages.select("page_id", F.posexplode(described).alias("place", "line")).select("page_id", "place", "line.*")
-    # No term weighs more than an unknown one, so the cosine is at most the root of the share of known terms.
-    lines = lines.where((F.size("shared") > 0) & (F.size("shared") >= LEAST_COSINE**2 * F.col("n")))
-
-    def square(names) -> Column:
-        held = (F.when(F.array_contains("shared", t), weight[t] ** 2).otherwise(0.0) for t in sorted(names))
-        return sum(held, F.lit(0.0))
-
-    length = F.sqrt(square(weight) + (F.col("n") - F.size("shared")) * unseen**2)
-    cosines = []
-    for licence, names in template_terms.items():
-        size = math.sqrt(sum(weight[t] ** 2 for t in names))
-        cosines.append(F.struct((square(names) / (length * size)).alias("similarity"), F.lit(licence).alias("licence")))
-    found = lines.select("page_id", "place", F.array_max(F.array(*cosines)).alias("best"))
-    found = found.where(F.col("best.similarity") >= LEAST_COSINE)
-    best = found.groupBy("page_id").agg(F.max("best").alias("best"), (F.min("place") == 0).alias("in_header"))
+    counts = page_counts(pages).checkpoint()
+    texts = pages.sparkSession.createDataFrame([(k, *n) for k, n in enumerate(notices)], "notice int, licence string, text string")
+    held = texts.select("notice", "licence", terms(F.col("text")).alias("own"))
+    held = held.withColumn("names", F.array_except("own", F.array(*map(F.lit, sorted(PLAIN_WORDS))))).checkpoint()
+    total = counts.where("term = ''").first()
+    n_pages = total["count"] if total else 0
+    in_notice = held.select("notice", "names", F.explode("own").alias("term")).groupBy("notice", "names", "term")
+    in_notice = in_notice.agg(F.count("*").alias("times")).join(counts, "term", "left")
+    in_notice = in_notice.select(
+        "notice", "term", "times", F.array_contains("names", F.col("term")).alias("names_it"), rarity(n_pages, F.col("count")).alias("weight")
+    ).checkpoint()
+    lengths = in_notice.groupBy("notice").agg(F.sqrt(F.sum((F.col("times") * F.col("weight")) ** 2)).alias("length"))
+
+    # Lines with all words that name some licence, found by their letters before any line is cut into words.
+    named = reduce(or_, (reduce(and_, (F.col("line").contains(w) for w in r.names), F.lit(True)) for r in held.collect()))
+    lines = pages.select("page_id", F.posexplode(page_lines(F.lower("html"))).alias("place", "line")).where(named)
+    lines = lines.select("page_id", "place", terms(F.col("line")).alias("words"))
+    lines = lines.join(F.broadcast(held), F.size(F.array_except("names", "words")) == 0)
+    # Among words of equal weight, a longer run cannot reach the least cosine.
+    longest = F.ceil(F.size("own") / LEAST_COSINE**2).cast("int")
+    starts = F.filter(
+        F.sequence(F.lit(1), F.size("words")),
+        lambda i: F.array_contains("own", F.element_at("words", i))
+        & (F.size(F.array_except("names", F.slice("words", i, longest))) == 0),
+    )
+    runs = lines.withColumn("start", F.explode(starts)).withColumn("run", F.slice("words", F.col("start"), longest))
+    runs = runs.select("page_id", "place", "notice", "licence", "run", F.xxhash64("notice", "run").alias("key")).checkpoint()
+
+    # Each wording once: the cosine of all its beginnings, from sums over the words so far.
+    words = runs.select("key", "notice", "run").dropDuplicates(["key"]).select("key", "notice", F.posexplode("run").alias("at", "term"))
+    words = words.join(counts, "term", "left").withColumn("weight", rarity(n_pages, F.col("count")))
+    words = words.join(F.broadcast(in_notice.drop("weight")), ["notice", "term"], "left").repartition("key")
+    again = F.row_number().over(Window.partitionBy("key", "term").orderBy("at"))
+    words = words.withColumn("again", again)
+    so_far = Window.partitionBy("key").orderBy("at")
+    square = F.col("weight") ** 2
+    sums = words.select(
+        "key",
+        "notice",
+        F.sum(square * F.coalesce("times", F.lit(0))).over(so_far).alias("common"),
+        F.sum(square * (2 * F.col("again") - 1)).over(so_far).alias("square"),
+        F.count(F.when(F.col("names_it") & (F.col("again") == 1), 1)).over(so_far).alias("named"),
+    )
+    wanted = held.join(lengths, "notice").select("notice", "length", F.size("names").alias("names"))
+    cosine = F.least(F.lit(1.0), F.col("common") / F.sqrt("square") / F.col("length"))
+    scored = sums.join(F.broadcast(wanted), "notice").where("named = names").groupBy("key").agg(F.max(cosine).alias("similarity"))
+    found = runs.join(scored.where(F.col("similarity") >= LEAST_COSINE), "key")
+    best = found.groupBy("page_id").agg(F.max(F.struct("similarity", "licence")).alias("best"), (F.min("place") == 0).alias("in_header"))
     return best.select("page_id", "best.licence", "best.similarity", "in_header")
 
 
@@ -101,7 +144,8 @@ def licences(pages: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFra
     """
     shared_root(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    own = licence_statements(rows, templates).checkpoint()
+    notices = sorted(templates.items()) + [n for n in OTHER_NOTICES if n[0] in templates]
+    own = licence_statements(rows, notices).checkpoint()
     placed = rows.select("page_id", page_directory(F.col("url")).alias("directory")).join(own, "page_id", "left")
 
     votes = placed.where("in_header and directory is not null").groupBy("directory", "licence").count()

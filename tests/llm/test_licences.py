@@ -1,3 +1,5 @@
+import pytest
+
 from courtrecs.llm.licences import TEMPLATES, licences, licences_job
 
 SCHEMA = "page_id long, url string, html string"
@@ -41,3 +43,21 @@ def test_every_page_with_a_statement_is_found(spark, data_root):
     found = {r.page_id for r in licences_job(spark, tables).where("licensed_by = 'page'").collect()}
     stated = spark.read.parquet(f"{tables}/pages.parquet").where("lower(html) like '%licen%'")
     assert found == {r.page_id for r in stated.select("page_id").collect()}
+
+
+@pytest.mark.parametrize("others", [20, 2_000, 40_000])
+def test_statements_in_other_words_are_found_in_tables_of_any_size(spark, others):
+    lines = [
+        ("This project is released under the MIT License.", "MIT"),
+        ("Copyright 2019 Ada Quill and friends. Licensed under the Apache License, Version 2.0, see below for more.", "Apache-2.0"),
+        ("Our handbook is licensed under CC BY 4.0 unless noted", "CC-BY-4.0"),
+        ("Licensed under CC BY-SA 4.0 by Ada Quill", None),
+        ("Licensed under the GNU General Public License, version 2.", None),
+        ("Licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("Released under the Apache License", None),
+        ("We compared the MIT campus with others", None),
+    ]
+    rows = spark.createDataFrame([(i, f"https://a.org/{i}/x", f"<p>Title<p>{line}") for i, (line, _) in enumerate(lines)], SCHEMA)
+    filler = spark.range(100, 100 + others).selectExpr("id", "concat('https://b.org/', id)", "concat('<p>this is the work of page', id)")
+    found = {r.page_id: r.licence for r in licences(rows.union(filler)).where("page_id < 100").collect()}
+    assert found == {i: licence for i, (_, licence) in enumerate(lines)}
