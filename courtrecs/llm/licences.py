@@ -53,10 +53,19 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\bcc by(?:-[a-z]+)*|[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+# Tags that end a line; all others stand within one.
+_BLOCKS = (
+    "address|article|aside|blockquote|body|br|caption|center|dd|details|dialog|dir|div|dl|dt|fieldset|figcaption|figure|footer|form|"
+    "h[1-6]|head|header|hgroup|hr|html|legend|li|main|menu|nav|ol|optgroup|option|p|pre|section|summary|table|tbody|td|tfoot|th|thead|"
+    "title|tr|ul"
+)
+
+
 def page_lines(html: Column) -> Column:
-    """The texts between tags, without scripts, styles and comments."""
-    bare = F.regexp_replace(html, r"(?is)<script.*?</script>|<style.*?</style>|<!--.*?-->", "\n")
-    return F.filter(F.transform(F.split(bare, r"<[^>]*>|\n"), F.trim), lambda line: line != "")
+    """The lines of a page as it is shown: cut at block tags and line breaks, without scripts, styles and comments."""
+    inline = rf"</?(?!(?:{_BLOCKS})[\s/>])[a-z!?][^>]*>"
+    bare = F.regexp_replace(html, rf"(?is)<script.*?</script>|<style.*?</style>|<!--.*?-->|{inline}", "")
+    return F.filter(F.transform(F.split(bare, r"(?i)</?[a-z][^>]*>|\n"), F.trim), lambda line: line != "")
 
 
 def page_directory(url: Column) -> Column:

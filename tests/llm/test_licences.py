@@ -61,3 +61,15 @@ def test_statements_in_other_words_are_found_in_tables_of_any_size(spark, others
     filler = spark.range(100, 100 + others).selectExpr("id", "concat('https://b.org/', id)", "concat('<p>this is the work of page', id)")
     found = {r.page_id: r.licence for r in licences(rows.union(filler)).where("page_id < 100").collect()}
     assert found == {i: licence for i, (_, licence) in enumerate(lines)}
+
+
+def test_tags_within_a_line_do_not_cut_it(spark):
+    pages = [
+        ("<p>Licensed under the <a href='/l'>Apache License</a>, Version 2.0.</p>", "Apache-2.0"),
+        ("<p>Released under the <a href='/l'>Apache License</a></p>", None),
+        ("<div>Released <!-- x -->under the <b>M</b>IT <span class=p>License</span></div>", "MIT"),
+    ]
+    rows = [(i, f"https://a.org/{i}/x", html) for i, (html, _) in enumerate(pages)]
+    rows += [(100 + i, f"https://b.org/{i}", "<p>the page of others") for i in range(100)]
+    found = {r.page_id: r.licence for r in licences(spark.createDataFrame(rows, SCHEMA)).where("page_id < 100").collect()}
+    assert found == {i: licence for i, (_, licence) in enumerate(pages)}
