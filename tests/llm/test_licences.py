@@ -73,3 +73,26 @@ def test_tags_within_a_line_do_not_cut_it(spark):
     rows += [(100 + i, f"https://b.org/{i}", "<p>the page of others") for i in range(100)]
     found = {r.page_id: r.licence for r in licences(spark.createDataFrame(rows, SCHEMA)).where("page_id < 100").collect()}
     assert found == {i: licence for i, (_, licence) in enumerate(pages)}
+
+
+def test_licence_files_by_name_and_by_a_header_of_several_lines(spark):
+    text = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction"""
+    rows = [
+        (1, "https://a.org/repo/LICENSE?plain=1", f"<title>Files of repo</title><nav>Home</nav><pre>Copyright 2020 Ada Quill\n\n{text}</pre>"),
+        (2, "https://a.org/repo/src/x.html", "<p>nothing of note"),
+        (3, "https://a.org/gnu/text.html", "<h1>GNU General Public License</h1><p>Version 3, 29 June 2007</p><p>Everyone may copy"),
+        (4, "https://a.org/gnu/y.html", "<p>nothing of note"),
+        (5, "https://a.org/blog/licensed.html", f"<p>Title<pre>{text}"),
+        (6, "https://a.org/blog/z.html", "<p>nothing of note"),
+    ] + [(100 + i, f"https://b.org/{i}", "<p>the page of others") for i in range(100)]
+    out = licences(spark.createDataFrame(rows, SCHEMA)).where("page_id < 100").collect()
+    assert {r.page_id: (r.licence, r.licensed_by) for r in out} == {
+        1: ("MIT", "page"),
+        2: ("MIT", "a.org/repo"),
+        3: ("GPL-3.0", "page"),
+        4: ("GPL-3.0", "a.org/gnu"),
+        5: ("MIT", "page"),
+        6: (None, None),
+    }
