@@ -32,6 +32,8 @@ MAX_DEPTH = 8
 # Shares of equal tokens: near enough to be a candidate; to leave a large node together with
 # its chosen member; and to be a candidate there, wide enough to take in every partner of a leaver.
 CANDIDATE, LEAVES, AROUND = 0.55, 0.75, 0.3
+# What a block of a large group holds; a task compares two of them.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, TREES + TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -103,6 +105,18 @@ def _small_nodes(batches):
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def spread(members: DataFrame, group: str) -> DataFrame:
+    """Deal the rows of ``members(id, blocks, ...)`` so that any two of a group meet, but no task gets a large group whole.
+
+    Each pair of a group's blocks becomes a group of its own, numbered anew in the column ``group``.
+    """
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != block)
+    pairs = F.transform(others, lambda b: F.xxhash64(group, F.least(b, block), F.greatest(b, block)))
+    own = F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.col(group)))
+    return members.withColumn("pair", F.explode(own)).drop(group, "blocks").withColumnRenamed("pair", group)
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that hold every pair of similar sets in one group; ``sets`` has id, roots and tokens."""
     paths = [F.xxhash64(F.lit(t), F.col("roots")[t]) for t in range(TREES)]
@@ -111,8 +125,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     for depth in range(MAX_DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("chosen")).where("n > 1")
         sized = nodes.join(sizes, "node").join(sets.select("id", "tokens"), "id")
-        # At the last depth whatever is left is compared exhaustively, whatever its size.
-        small = sized if depth == MAX_DEPTH else sized.where(F.col("n") <= SMALL_NODE)
+        small = sized.where(F.col("n") <= SMALL_NODE)
+        if depth == MAX_DEPTH:  # whatever is left is compared exhaustively
+            blocks = F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")
+            small = spread(sized.select("node", "id", "tokens", blocks), "node")
         found = (
             small.select("node", "id", "tokens")
             .repartition("node")
@@ -222,16 +238,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     usable = described.where("doc_id is not null and set_key is not null")
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("id"))
     chosen = classes.join(usable, (classes.id == usable.doc_id) & (classes.set_key == usable.set_key))
-    sets = chosen.select("id", "roots", "tokens").dropDuplicates(["id"]).checkpoint()
+    sets = chosen.select("id", "n_shingles", "roots", "tokens").dropDuplicates(["id"]).checkpoint()
 
     groups = connected_components(candidate_links(sets)).withColumnRenamed("component", "part")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    large = groups.join(sets.select("id", "n_shingles"), "id").groupBy("part").agg(blocks.alias("blocks")).where("blocks > 1")
     full = (
         texts.join(groups, texts.doc_id == groups.id)
         .select("part", "id", "text")
         .mapInArrow(_full_sets(shingle_words), "part long, id long, shingles binary")
     )
+    # Few groups are large, so the list of them is small.
+    full = full.join(F.broadcast(large), "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    full = spread(full, "part").select("part", "id", "shingles")
     confirmed = full.repartition("part").sortWithinPartitions("part").mapInArrow(_confirm(percent), "a long, b long")
-    linked = confirmed.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("linked"))
+    linked = connected_components(confirmed).withColumnRenamed("component", "linked")
 
     rows = described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").join(linked, "id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("linked", "id", "doc_id"))
