@@ -96,3 +96,10 @@ def test_licence_files_by_name_and_by_a_header_of_several_lines(spark):
         5: ("MIT", "page"),
         6: (None, None),
     }
+
+
+def test_a_repeated_word_counts_as_often_as_it_stands_there(spark):
+    lines = ["Released under the MIT License.", "Released under the MIT MIT MIT License."]
+    rows = [(i, f"https://a.org/{i}/x", f"<p>{line}") for i, line in enumerate(lines)] + [(9, "https://b.org/x", "<p>others")] * 50
+    plain, repeated = (r.similarity for r in licences(spark.createDataFrame(rows, SCHEMA)).where("page_id < 9").orderBy("page_id").collect())
+    assert plain > 0.999 > repeated + 0.01
