@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,12 +49,16 @@ class ByteEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocabulary = tokenizer["model"]["vocab"]
+        # Tokens that the file adds to the vocabulary stand for their text wherever it occurs.
+        self._added = {t["content"]: np.array([t["id"]], dtype="<u4").tobytes() for t in tokenizer["added_tokens"]}
+        self._at_added = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
         # Printable bytes stand for themselves in the file, the others for code points from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
         ranks = {bytes(byte_of[c] for c in piece): n for piece, n in vocabulary.items() if all(c in byte_of for c in piece)}
-        ranks = {piece: n for piece, n in ranks.items() if piece != b"<|endoftext|>"}
+        ranks = {piece: n for piece, n in ranks.items() if piece not in {t.encode() for t in self._added}}
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
@@ -66,6 +71,15 @@ class ByteEncoder(dict):
         return np.array(self._encode(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        parts, at = [], 0
+        for found in self._at_added.finditer(text):
+            parts += [self._plain(text[at : found.start()]), self._added[found[0]]]
+            at = found.end()
+        return b"".join([*parts, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> bytes:
+        if not text:
+            return b""
         if len(self) > _CACHED_WORDS:
             self.clear()
         first, *rest = text.split(" ")

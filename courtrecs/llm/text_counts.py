@@ -57,7 +57,8 @@ class Counted:
         names = hashes(data, starts, EXACT_WORDS)
 
         breaks = np.flatnonzero(data == 10) + 1
-        self.line_start = np.unique(np.r_[offsets[:-1], breaks[breaks < len(data)]]) if len(data) else offsets[:0]
+        begins = offsets[:-1][offsets[:-1] < offsets[1:]]  # an empty text has no line
+        self.line_start = np.unique(np.r_[begins, breaks[breaks < len(data)]])
         self.line_row = np.searchsorted(offsets, self.line_start, side="right") - 1
         bounds = np.r_[self.line_start, len(data)]
         line_word = np.searchsorted(starts, bounds)

@@ -19,6 +19,7 @@ def tokenizer():
 ODD_TEXTS = [
     "", " ", "a", " a", "a ", "a  b", "a   b\n c", "it's  we'll\tdo 12 345", "x\n\ny \n z", " a   b", "é ñ 漢字 🙂 end",
     "tab\t tab", "...  ---", "a" * 3000, "word " * 5000,
+    "<|endoftext|>", "one <|endoftext|> two", " <|endoftext|><|endoftext|>\n x", "<|endoftext", "end<|endoftext|>",
 ]
 
 

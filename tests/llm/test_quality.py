@@ -2,11 +2,15 @@
 
 import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 
+from courtrecs.llm.arrow_text import text_slices
 from courtrecs.llm.line_labels import LineModel, decode, judge_texts, judge_texts_job
 from courtrecs.llm.quality_rules import learn_rules, quality_job, quality_scores
+from courtrecs.llm.text_counts import Counted
 from courtrecs.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,6 +43,17 @@ def test_counts_equal_brute_force(spark, sf001):
     assert not any(r.kept and r.base_failed for r in out)
 
 
+def test_empty_texts_at_any_place(spark):
+    texts = ["some words here", "", None, "two\nlines\n"]
+    orders = [[(i, texts[i]) for i in order] for order in permutations(range(len(texts)))]
+    for rows in [*orders, [(0, ""), (1, None)], [(0, None)]]:
+        column = pa.array([t for _, t in rows], pa.string())
+        counted = [Counted(data, offsets).texts for _, data, offsets in text_slices(column)]
+        assert np.concatenate([c["n_words"] for c in counted]).tolist() == [expected(t)[0] for _, t in rows]
+    docs = spark.createDataFrame(orders[0] + [(9, "")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_words for r in judge_texts(docs, LineModel()).collect()} == {0: 3, 1: 0, 2: 0, 3: 2, 9: 0}
+
+
 def test_decoding_finds_the_best_labels():
     random = np.random.default_rng(1)
     model = LineModel(np.array([1.0]), random.normal(size=(2, 2)))
