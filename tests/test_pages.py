@@ -71,12 +71,12 @@ def test_reject_reasons(spark):
     assert got == {"N1": "no_status_table", "N2": "repeated_label", "N3": "no_defendant", "N4": "no_actions"}
 
 
-def test_pages_to_cases_and_missing_page(spark):
+def test_pages_to_cases_and_missing_page(spark, tmp_path):
     dockets = _dockets(spark)
-    cases, rejects = page_jobs.pages_to_cases_of(dockets, _cases(spark, [("OTHER", CASE_PAGE)]))
+    cases, rejects = page_jobs.save_cases(dockets, _cases(spark, [("OTHER", CASE_PAGE)]), str(tmp_path / "missing"))
     assert cases.count() == 0
     assert [(r.case_number, r.reason) for r in rejects.collect()] == [("20C00001", "no_page")]
-    cases, rejects = page_jobs.pages_to_cases_of(dockets, _cases(spark, [("20C00001", CASE_PAGE)]))
+    cases, rejects = page_jobs.save_cases(dockets, _cases(spark, [("20C00001", CASE_PAGE)]), str(tmp_path / "found"))
     row = cases.first()
     assert (row.writ_of_restitution, row.evicted_flag, row.num_hearings, row.scraped_on) == (True, True, 1, TS.date())
     assert rejects.count() == 0
