@@ -59,6 +59,7 @@ class ByteEncoder(dict):
         byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
         ranks = {bytes(byte_of[c] for c in piece): n for piece, n in vocabulary.items() if all(c in byte_of for c in piece)}
         ranks = {piece: n for piece, n in ranks.items() if piece not in {t.encode() for t in self._added}}
+        self.sizes = {n: len(piece) for piece, n in ranks.items()}  # bytes of each token
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
