@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 FAN_IN = 64
 # Rows of a block: its own state (cell -1), keys to count, keys to answer.
 BLOCK_ROWS = "block long, cell int, asked boolean, keys binary, counts binary, state binary"
-_FIELDS = pa.schema(
+BLOCK_SCHEMA = pa.schema(
     [("block", pa.int64()), ("cell", pa.int32()), ("asked", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("state", pa.binary())]
 )
 
@@ -80,7 +80,7 @@ def block_rows(block: int, keys: np.ndarray, counts: np.ndarray, cell: np.ndarra
         [None, *numbers, *[None] * n],
         [state, *[None] * (2 * n)],
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _FIELDS)], schema=_FIELDS)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
 def _answer(merge: Callable[[Runs], tuple], answers: Callable) -> Callable:
@@ -88,7 +88,7 @@ def _answer(merge: Callable[[Runs], tuple], answers: Callable) -> Callable:
         cell, waiting, reply = None, [], None
         for batch in batches:
             out = []
-            for block, at, asked, keys, counts in zip(*(batch.column(c).to_pylist() for c in _FIELDS.names[:5])):
+            for block, at, asked, keys, counts in zip(*(batch.column(c).to_pylist() for c in BLOCK_SCHEMA.names[:5])):
                 if at != cell:
                     cell, waiting, reply = at, [], None
                 keys = restore(keys, np.int64)
