@@ -73,24 +73,58 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return words_and_gaps.take(pa.array(np.arange(0, len(bounds), 2)))
 
 
-def _relation(block: int, cells: int, position: np.ndarray, keys: np.ndarray, describe) -> pa.RecordBatch:
-    """A block's occurrences, and its keys to count; ``describe`` tells the words of each distinct key by one of its occurrences."""
-    distinct, first, code, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    cell = (distinct.view(np.uint64) % np.uint64(cells)).astype(np.int64)
-    order = by_cell(distinct, cell)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    names, langs, words = describe(first[order])
-    used, words = np.unique(words, return_inverse=True)
-    state = {
-        "step": np.diff(position, prepend=0).astype(np.uint32),
-        "code": place[code].astype(np.uint32),
-        "key": distinct[order],
-        "words": words.ravel().astype(np.uint32),
-        "name": names.take(pa.array(used)),
-        "lang": langs.take(pa.array(used)),
-    }
-    return block_rows(block, distinct[order], counts[order].astype(np.int64), cell[order], pack_state(state))
+def _salts(langs: pa.Array) -> np.ndarray:
+    """A number for each language, so that equal words of two languages differ."""
+    coded = langs.dictionary_encode()
+    found = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in coded.dictionary.to_pylist()]
+    return np.array(found, np.uint64)[coded.indices.to_numpy()]
+
+
+def _word_keys(names: pa.Array, langs: pa.Array) -> np.ndarray:
+    offsets = np.frombuffer(names.buffers()[1], np.int32)[names.offset : names.offset + len(names) + 1] if len(names) else np.zeros(1, np.int32)
+    data = np.frombuffer(names.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return mix(hashes(data, offsets[:-1].astype(np.int64) - offsets[0], _VALUES) + _salts(langs))
+
+
+class Occurrences:
+    """The relation of a block: where each word stands, and where phrases of ``length`` words begin.
+
+    ``word`` numbers the ``names`` and ``langs`` of the words. Only words that lie in such a phrase are kept.
+    """
+
+    def __init__(self, length: int, position: np.ndarray, word: np.ndarray, begins: np.ndarray, names: pa.Array, langs: pa.Array):
+        inside = begins.copy()
+        for k in range(1, length):
+            inside[k:] |= begins[:-k]
+        used, word = np.unique(word[inside], return_inverse=True)
+        self.length, self.position, self.word, self.begins = length, position[inside], word, begins[inside]
+        self.names, self.langs = names.take(pa.array(used)), langs.take(pa.array(used))
+
+    def packed(self) -> bytes:
+        step = np.diff(self.position, prepend=0).astype(np.uint32)
+        return pack_state({"step": step, "word": self.word.astype(np.uint32), "begins": self.begins, "name": self.names, "lang": self.langs})
+
+    @classmethod
+    def unpacked(cls, length: int, state: dict[str, pa.Array]) -> Occurrences:
+        position, begins = np.cumsum(state["step"].to_numpy().astype(np.int64)), state["begins"].to_numpy(zero_copy_only=False)
+        return cls(length, position, state["word"].to_numpy(), begins, state["name"], state["lang"])
+
+    def group(self, cells: int) -> tuple[np.ndarray, ...]:
+        """Distinct keys of the phrases in the order of their answers, their cells, counts, an occurrence of each, and the key of each occurrence."""
+        at, words = np.flatnonzero(self.begins), _word_keys(self.names, self.langs)
+        keys = words[self.word[at]]
+        for k in range(1, self.length):
+            keys = mix(keys) + words[self.word[at + k]]
+        distinct, first, code, counts = np.unique(keys.view(np.int64), return_index=True, return_inverse=True, return_counts=True)
+        cell = ((distinct.view(np.uint64) >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
+        order = by_cell(distinct, cell)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return distinct[order], cell[order], counts[order].astype(np.int64), at[first[order]], place[code]
+
+    def rows(self, block: int, cells: int) -> pa.RecordBatch:
+        keys, cell, counts, _, _ = self.group(cells)
+        return block_rows(block, keys, counts, cell, self.packed())
 
 
 def _single_words(cells: int):
@@ -98,29 +132,24 @@ def _single_words(cells: int):
 
     def run(batches):
         for k, batch in enumerate(batches):
-            langs = pc.fill_null(batch.column("lang"), NO_LANGUAGE).dictionary_encode()
-            lang_of, langs = langs.indices.to_numpy(), langs.dictionary
-            salt = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.to_pylist()]
-            salt, parts, names, after = np.array(salt, np.uint64), [], [], 0
+            coded = pc.fill_null(batch.column("lang"), NO_LANGUAGE).dictionary_encode()
+            lang_of, langs = coded.indices.to_numpy(), coded.dictionary
+            salt, parts, names, after = _salts(langs), [], [], 0
             for first_row, data, offsets in text_slices(batch.column("text")):
                 starts, ends, row, position = split_words(data, offsets)
                 if len(starts):
                     lang = lang_of[first_row + row]
-                    keys = mix(hashes(data, starts, _VALUES) + salt[lang]).view(np.int64)
-                    parts.append((keys, position + after, lang))
+                    parts.append((hashes(data, starts, _VALUES) + salt[lang], position + after, lang))
                     names.append(_spelled(data, starts, ends))
                     after += int(position[-1]) + 2
             if parts:
                 keys, position, lang = (np.concatenate(x) for x in zip(*parts))
-                names = pa.chunked_array(names)
-
-                def describe(first: np.ndarray):
-                    chosen = names.take(pa.array(first)).combine_chunks().cast(pa.string())
-                    return chosen, langs.take(pa.array(lang[first])), np.arange(len(first))
-
+                _, first, word = np.unique(keys, return_index=True, return_inverse=True)
+                chosen = pa.chunked_array(names).take(pa.array(first)).combine_chunks().cast(pa.string())
+                words = Occurrences(1, position, word, np.ones(len(word), bool), chosen, langs.take(pa.array(lang[first])))
                 none = [None] * len(langs)
                 total = _found_rows(langs, none, none, np.bincount(lang, minlength=len(langs)))
-                yield from _with_all_columns(total, _relation(new_block(k), cells, position, keys, describe))
+                yield from _with_all_columns(total, words.rows(new_block(k), cells))
 
     return run
 
@@ -130,24 +159,21 @@ def _longer(length: int, cells: int, last: bool):
 
     def run(batches):
         for block, state, answers in blocks_of(batches):
-            words = state["words"].to_numpy().reshape(-1, length)
-            own = np.flatnonzero(answers > 1)
-            spelled = pc.binary_join_element_wise(*(state["name"].take(pa.array(words[own, i])) for i in range(length)), " ")
-            found = _found_rows(state["lang"].take(pa.array(words[own, 0])), spelled, np.full(len(own), length), answers[own] - 1)
+            own = Occurrences.unpacked(length, state)
+            _, _, _, example, key = own.group(cells)
+            named = np.flatnonzero(answers > 1)
+            spelled = [own.names.take(pa.array(own.word[example[named] + i])) for i in range(length)]
+            lang = own.langs.take(pa.array(own.word[example[named]]))
+            found = _found_rows(lang, pc.binary_join_element_wise(*spelled, " "), np.full(len(named), length), answers[named] - 1)
             if last:
                 yield from _with_all_columns(found)
                 continue
-            code, position = state["code"].to_numpy(), np.cumsum(state["step"].to_numpy().astype(np.int64))
-            frequent = answers[code] > 0
-            code, position = code[frequent], position[frequent]
-            at = np.flatnonzero(position[1:] == position[:-1] + 1)
-            left, right, key = code[at], code[at + 1], state["key"].to_numpy().view(np.uint64)
-
-            def describe(first: np.ndarray):
-                return state["name"], state["lang"], np.c_[words[left[first]], words[right[first], -1]]
-
-            keys = mix(mix(key[left]) + key[right]).view(np.int64)
-            yield from _with_all_columns(found, _relation(block, cells, position[at], keys, describe))
+            frequent = own.begins.copy()
+            frequent[own.begins] = answers[key] > 0
+            joined = np.zeros(len(frequent), bool)
+            joined[:-1] = frequent[:-1] & frequent[1:] & (own.position[1:] == own.position[:-1] + 1)
+            longer = Occurrences(length + 1, own.position, own.word, joined, own.names, own.langs)
+            yield from _with_all_columns(found, longer.rows(block, cells))
 
     return run
 

@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 # Blocks merged at a time.
 FAN_IN = 64
-# Rows of a block: its own state (cell -1), keys to count, keys to answer.
-BLOCK_ROWS = "block long, cell int, asked boolean, keys binary, counts binary, state binary"
-BLOCK_SCHEMA = pa.schema(
-    [("block", pa.int64()), ("cell", pa.int32()), ("asked", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("state", pa.binary())]
-)
+# Rows of a block: its own state (cell -1), and its keys by cell.
+BLOCK_ROWS = "block long, cell int, keys binary, counts binary, state binary"
+BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("cell", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("state", pa.binary())])
 
 Runs = list[tuple[np.ndarray, np.ndarray]]
 
@@ -36,6 +34,15 @@ def restore(data: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), dtype)
 
 
+def squeeze_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, whose high bytes are mostly zero, byte by byte of equal weight."""
+    return squeeze(np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T)
+
+
+def restore_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(restore(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
 def pack_state(columns: dict[str, pa.Array]) -> bytes:
     """Columns of any lengths as one compressed value."""
     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in map(pa.array, columns.values())]
@@ -69,17 +76,10 @@ def block_rows(block: int, keys: np.ndarray, counts: np.ndarray, cell: np.ndarra
     """The rows of a block, whose distinct ``keys`` are in the order of ``by_cell``."""
     used, first = np.unique(cell, return_index=True)
     cuts = [*first.tolist(), len(cell)]
-    packed = [squeeze(keys[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    packed = [squeeze_keys(keys[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     numbers = [squeeze(counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-    n, used = len(used), used.tolist()
-    columns = [
-        [block] * (2 * n + 1),
-        [-1, *used, *used],
-        [None, *[False] * n, *[True] * n],
-        [None, *packed, *packed],
-        [None, *numbers, *[None] * n],
-        [state, *[None] * (2 * n)],
-    ]
+    none = [None] * len(used)
+    columns = [[block] * (len(used) + 1), [-1, *used.tolist()], [None, *packed], [None, *numbers], [state, *none]]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
@@ -88,10 +88,10 @@ def _answer(merge: Callable[[Runs], tuple], answers: Callable) -> Callable:
         cell, waiting, reply = None, [], None
         for batch in batches:
             out = []
-            for block, at, asked, keys, counts in zip(*(batch.column(c).to_pylist() for c in BLOCK_SCHEMA.names[:5])):
+            for block, at, asked, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != cell:
                     cell, waiting, reply = at, [], None
-                keys = restore(keys, np.int64)
+                keys = restore_keys(keys)
                 if not asked:
                     waiting.append((keys, restore(counts, np.int64)))
                     if len(waiting) == FAN_IN:
@@ -114,7 +114,9 @@ def answered(blocks: DataFrame, merge: Callable[[Runs], tuple], answers: Callabl
     and what was counted, and returns the function that answers a block's keys, asked in the order of the blocks.
     """
     parts = cell_count(blocks.sparkSession)
-    sent = blocks.where("cell >= 0").drop("state").repartition(parts, "cell").sortWithinPartitions("cell", "asked", "block")
+    twice = blocks.where("cell >= 0").withColumn("asked", F.explode(F.array(F.lit(False), F.lit(True))))
+    sent = twice.select("block", "cell", "asked", "keys", F.when(~F.col("asked"), F.col("counts")).alias("counts"))
+    sent = sent.repartition(parts, "cell").sortWithinPartitions("cell", "asked", "block")
     found = sent.mapInArrow(_answer(merge, answers), "block long, cell int, answers binary")
     states = blocks.where("cell = -1").select("block", "cell", F.col("state").alias("answers"))
     return states.union(found).repartition(parts, "block").sortWithinPartitions("block", "cell")
