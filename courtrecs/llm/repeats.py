@@ -5,11 +5,14 @@ have equal anchors and meet in one place. Only stretches whose anchor occurs in
 several documents are sorted at all. Their suffixes start in buckets of equal
 q-grams; a bucket is then refined by sorting on the buckets of the suffixes
 further on, and each pass uses the pointers that the last one has updated.
+An anchor that very many stretches have would fill one task, so the passages of
+these are dealt by hashes of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courtrecs.llm.arrow_groups import sorted_runs
 from courtrecs.llm.arrow_text import mix, set_batches, text_slices
+from courtrecs.session import shared_root
 from courtrecs.tables import read_table
 
 PASSAGE = 50
@@ -31,6 +35,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 # Marks beside a number of passages: an anchor sent for others like it, and one known to be shared.
 _WITNESS, _KNOWN = 32, 64
+# The part of a place that tells which stretches may share passages.
+_KEY = (1 << 28) - 1
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,8 +166,19 @@ def _shared_anchors(batches):
             yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(place)], ["id", "place"])
 
 
-def _cut_out(buckets: int):
-    """The stretches found, as bytes. One that a smaller document of the batch holds too is decided: all of it goes."""
+def _single_passages(begin: np.ndarray, passages: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches with the chosen ones cut into their passages: which one each is from, its begin, and its number of passages."""
+    parts = np.where(chosen, passages, 1)
+    of = np.repeat(np.arange(len(begin)), parts)
+    within = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return of, begin[of] + within, np.where(chosen, 1, passages)[of]
+
+
+def _cut_out(buckets: int, common: np.ndarray):
+    """The stretches found, as bytes. One that a smaller document of the batch holds too is decided: all of it goes.
+
+    Stretches with one of the ``common`` keys are cut into passages, which find each other by a hash of their own.
+    """
 
     def run(batches):
         for batch in batches:
@@ -169,12 +186,18 @@ def _cut_out(buckets: int):
             for owner, text, places in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("places")):
                 place = np.unique(places.values.to_numpy())
                 data = text.as_buffer().to_pybytes()
-                begin = place >> 33
-                end = begin + ((place >> 28) & 31) + PASSAGE - 1
-                texts.extend([data[a:b] for a, b in zip(begin.tolist(), end.tolist())])
-                owners.append(np.full(len(place), owner))
+                key = place & _KEY
+                spread = np.isin(key, common)
+                of, begin, passages = _single_passages(place >> 33, (place >> 28) & 31, spread)
+                end = begin + passages + PASSAGE - 1
+                cut = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+                key = key[of]
+                single = np.flatnonzero(spread[of])
+                key[single] = [crc32(cut[i]) for i in single]
+                texts.extend(cut)
+                owners.append(np.full(len(begin), owner))
                 starts.append(begin)
-                keys.append(place & ((1 << 28) - 1))
+                keys.append(key)
             if not texts:
                 continue
             owner, start, key = np.concatenate(owners), np.concatenate(starts), np.concatenate(keys)
@@ -275,15 +298,22 @@ def _first_repeats(texts: pa.Array, owner: np.ndarray) -> tuple[np.ndarray, np.n
     return begin, np.maximum(0, end - begin)
 
 
+def common_keys(places: DataFrame, buckets: int) -> np.ndarray:
+    """Keys that more stretches have than a bucket's share of all, so that there are fewer than buckets."""
+    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    keys = places.select(F.explode("places").alias("key")).groupBy(F.col("key").bitwiseAND(F.lit(_KEY)).alias("key")).count()
+    return np.array([r.key for r in keys.where(F.col("count") * buckets > total).collect()], np.int64)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(id, spans)`` for the rows of ``texts(id, text)`` with bytes that a smaller id's text holds too."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
     anchors = texts.mapInArrow(_anchors(buckets), "bucket int, key binary, owner binary, start binary, passages binary")
     shared = anchors.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "id long, place long")
-    places = shared.groupBy("id").agg(F.collect_list("place").alias("places"))
+    places = shared.groupBy("id").agg(F.collect_list("place").alias("places")).checkpoint()
     found = texts.join(places, "id", "left").where("places is not null")
-    cut = found.mapInArrow(_cut_out(buckets), "bucket int, owner binary, start binary, size binary, text binary")
+    cut = found.mapInArrow(_cut_out(buckets, common_keys(places, buckets)), "bucket int, owner binary, start binary, size binary, text binary")
     spans = cut.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "id long, span long")
     return spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
 
@@ -324,6 +354,7 @@ def remove_repeats(docs: DataFrame, others: str | None = None) -> DataFrame:
     cut) and ``kept`` (the remaining bytes) for each row, and the column ``others`` if it is named. A row without a doc_id
     is left whole. Rows that repeat a doc_id are read as copies of one text.
     """
+    shared_root(docs.sparkSession)
     set_batches(docs.sparkSession)
     # The same columns on both sides of the search, so that both joins read one shuffle of the texts.
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", *([others] if others else []))

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from courtrecs.llm.repeats import PASSAGE, equal_passages, remove_repeats, remove_repeats_job
+from courtrecs.llm.repeats import PASSAGE, common_keys, equal_passages, remove_repeats, remove_repeats_job
 from courtrecs.tables import read_table
 
 
@@ -62,6 +62,17 @@ def test_long_texts_are_cut_without_a_gap(spark):
     assert out[1][1:3] == (0, 0) and out[2][1:] == (len(long) - 5, 1, b"") and out[3][1:] == (70, 1, b"x")
 
 
+def test_a_passage_of_all_texts_is_spread(spark):
+    rnd = random.Random(8)
+    passage = "".join(rnd.choices("klmnopqrst", k=120))
+    other = lambda n: "".join(rnd.choices("abcdefghij ", k=n))
+    rows = [(i, other(70) + passage + other(70)) for i in range(600)] + [(1000 + i, "shared words of two texts only, and no others at all: " + other(9)) for i in range(2)]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(7)
+    places = spark.createDataFrame([(i, [5, 7 + i]) for i in range(40)], "id long, places array<long>")
+    assert common_keys(places, 20).tolist() == [5]
+    assert got(remove_repeats(texts.withColumnRenamed("id", "doc_id"))) == brute_force(rows)
+
+
 def test_rows_without_an_id_stay_whole_and_copies_are_equal(spark):
     text = "".join(map(str, range(100)))
     docs = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")
