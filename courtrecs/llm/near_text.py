@@ -33,7 +33,7 @@ MAX_DEPTH = 8
 # its chosen member; and to be a candidate there, wide enough to take in every partner of a leaver.
 CANDIDATE, LEAVES, AROUND = 0.55, 0.75, 0.3
 # What a block of a large group holds; a task compares two of them.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 19
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, TREES + TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -196,9 +196,8 @@ def _full_sets(size: int):
     def run(batches):
         for batch in batches:
             sets = [s.tobytes() for _, d, o in text_slices(batch.column("text")) for s in shingle_sets(d, o, size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("part"), batch.column("id"), pa.array(sets, pa.binary())], ["part", "id", "shingles"]
-            )
+            groups = [batch.column(c) for c in ("part", "blocks", "id")]
+            yield pa.RecordBatch.from_arrays([*groups, pa.array(sets, pa.binary())], ["part", "blocks", "id", "shingles"])
 
     return run
 
@@ -242,14 +241,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     groups = connected_components(candidate_links(sets)).withColumnRenamed("component", "part")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    large = groups.join(sets.select("id", "n_shingles"), "id").groupBy("part").agg(blocks.alias("blocks")).where("blocks > 1")
+    sizes = groups.join(sets.select("id", "n_shingles"), "id").groupBy("part").agg(blocks.alias("blocks"))
+    groups = groups.join(sizes, "part")
     full = (
         texts.join(groups, texts.doc_id == groups.id)
-        .select("part", "id", "text")
-        .mapInArrow(_full_sets(shingle_words), "part long, id long, shingles binary")
+        .select("part", "blocks", "id", "text")
+        .mapInArrow(_full_sets(shingle_words), "part long, blocks long, id long, shingles binary")
     )
-    # Few groups are large, so the list of them is small.
-    full = full.join(F.broadcast(large), "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     full = spread(full, "part").select("part", "id", "shingles")
     confirmed = full.repartition("part").sortWithinPartitions("part").mapInArrow(_confirm(percent), "a long, b long")
     linked = connected_components(confirmed).withColumnRenamed("component", "linked")

@@ -26,3 +26,13 @@ def test_rows_with_nulls_pass_through(spark, tmp_path):
         assert docs.count() >= 3
     for _, stage in corpus_pipeline.STAGES[:4]:
         assert stage(spark, spark.createDataFrame([], schema), str(tmp_path)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    one, two = (" ".join(f"{w}{i}" for i in range(80)) for w in ("word", "other"))
+    rows = [(1, one), (2, one), (2, two), (5, two + " end"), (2, one), (None, two)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = sorted(r.text[:4] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == ["othe", "word"]
+    cut = corpus_pipeline.cut_repeats(spark, docs.limit(3), "").collect()
+    assert [(r.doc_id, r.text) for r in cut] == [(1, one), (2, two)]
