@@ -26,16 +26,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity_score(lexicon) < 0.5)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers in place of ids, and these in ``own_id``, so that rows which share an id are judged each by its text.
+
+    Rows are numbered as they lie in the files of the stage before, so reading them again gives the same numbers.
+    """
+    return docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id())
+
+
+def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the first one in the files of the stage before."""
+    rows = number_rows(docs)
+    dropped = near_duplicates(rows).where("not kept").select("doc_id")
+    return with_own_ids(rows.join(dropped, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that documents with smaller ids hold too."""
+    """Cut passages that earlier documents hold too."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return texts_without_repeats(docs).withColumn("n_chars", length)
+    return with_own_ids(texts_without_repeats(number_rows(docs)), docs.columns).withColumn("n_chars", length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
