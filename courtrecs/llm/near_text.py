@@ -158,6 +158,28 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return links
 
 
+def links_in_large_groups(members: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that hold every pair of similar sets of a large group together; ``members`` has part, id and tokens.
+
+    Texts that share boilerplate reach each other over wide candidates, though few are near copies. Only
+    those with three equal tokens in a row of places are compared by all tokens. A pair of similarity 0.8 misses all
+    rows once in three million times.
+    """
+    rows = [F.xxhash64("part", F.lit(k), *[F.col("tokens")[k + i] for i in range(3)]) for k in range(0, TOKENS - 2, 3)]
+    nodes = members.select("id", "tokens", F.explode(F.array(*rows)).alias("node"))
+    sizes = nodes.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    dealt = spread(nodes.join(sizes.drop("n"), "node"), "node").select("node", "id", "tokens")
+    return dealt.repartition("node").sortWithinPartitions("node").mapInArrow(_small_nodes, "a long, b long")
+
+
+def with_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(part, id, blocks)``: the group of each text, and how many blocks its full sets fill."""
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    groups = groups.withColumnRenamed("component", "part")
+    sizes = groups.join(sets.select("id", "n_shingles"), "id").groupBy("part").agg(blocks.alias("blocks"))
+    return groups.join(sizes, "part").select("part", "id", "blocks")
+
+
 def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it reaches over links of at least ``percent`` similarity.
 
@@ -239,10 +261,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     chosen = classes.join(usable, (classes.id == usable.doc_id) & (classes.set_key == usable.set_key))
     sets = chosen.select("id", "n_shingles", "roots", "tokens").dropDuplicates(["id"]).checkpoint()
 
-    groups = connected_components(candidate_links(sets)).withColumnRenamed("component", "part")
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = groups.join(sets.select("id", "n_shingles"), "id").groupBy("part").agg(blocks.alias("blocks"))
-    groups = groups.join(sizes, "part")
+    groups = with_blocks(connected_components(candidate_links(sets)), sets).checkpoint()
+    large = groups.where("blocks > 1")
+    if not large.isEmpty():
+        closer = with_blocks(connected_components(links_in_large_groups(large.join(sets.select("id", "tokens"), "id"))), sets)
+        groups = groups.where("blocks = 1").union(closer).checkpoint()
     full = (
         texts.join(groups, texts.doc_id == groups.id)
         .select("part", "blocks", "id", "text")

@@ -182,7 +182,7 @@ def _cut_out(buckets: int, common: np.ndarray):
 
     def run(batches):
         for batch in batches:
-            owners, starts, keys, texts = [], [], [], []
+            owners, starts, keys, texts, singles = [], [], [], [], []
             for owner, text, places in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("places")):
                 place = np.unique(places.values.to_numpy())
                 data = text.as_buffer().to_pybytes()
@@ -198,15 +198,24 @@ def _cut_out(buckets: int, common: np.ndarray):
                 owners.append(np.full(len(begin), owner))
                 starts.append(begin)
                 keys.append(key)
+                singles.append(np.where(spread[of], of, -1))
             if not texts:
                 continue
-            owner, start, key = np.concatenate(owners), np.concatenate(starts), np.concatenate(keys)
+            owner, start, key, single = (np.concatenate(x) for x in (owners, starts, keys, singles))
             text = pa.array(texts, pa.binary())
             size = pc.binary_length(text).to_numpy().astype(np.uint8)
             codes = text.dictionary_encode().indices.to_numpy()
             least = np.full(codes.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, codes, owner)
             decided = owner > least[codes]
+            # Decided passages of one stretch that follow each other are one span again.
+            joins = decided & (single >= 0)
+            joins[1:] &= decided[:-1] & (single[1:] == single[:-1]) & (owner[1:] == owner[:-1]) & (start[1:] == start[:-1] + 1)
+            joins[0] = False
+            first = np.flatnonzero(~joins)
+            size = (size[first] + np.diff(first, append=len(size)) - 1).astype(np.uint8)
+            owner, start, key, decided = (x[first] for x in (owner, start, key, decided))
+            texts = [texts[i] for i in first]
             bucket = np.where(decided, mix(owner.astype(np.uint64)) % np.uint64(buckets), key.astype(np.uint64) % np.uint64(buckets))
             order = np.argsort(bucket.astype(np.int32), kind="stable")
             sent = order[~decided[order]]
