@@ -112,11 +112,13 @@ def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rederive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All kept records with blanks filled and derived columns always recomputed.
 
-    num_hearings counts, over all kept records, those sharing case_number and
+    An empty field, or one that a short record lacks, is ''. A column that the file itself
+    lacks stays null, so it never blanks stored values. num_hearings counts, over all kept records, those sharing case_number and
     date; notes columns stay on the record they came from.
     """
     scanned = backups.scan_backups(backup_records(spark, tables_dir), lower_names=True)
-    recs = cleaning.fill_blanks(backups.union_by_name(scanned))
+    filled = [F.coalesce(F.col("fields")[c], F.when(F.array_contains("header", c), F.lit(""))).alias(c) for c in backups.UNION_COLUMNS]
+    recs = scanned.select("file_name", "record_no", *filled)
     kept = cleaning.fed_cases(recs.where(F.col("case_number") != "")).drop("party_disposition")
     typed = _typed_core(kept).where(F.col("date").isNotNull())
     core = typed.select(*schemas.CORE_COLUMNS, *BACKUP_NOTE_COLUMNS, "file_name", "record_no")

@@ -2,13 +2,15 @@
 monthly_totals together as one new snapshot.
 
 A publish is identified by a ``batch_id``. Its snapshot marker records the
-batch id and the snapshot it was built on, so:
+batch id, the snapshot it was built on and the export it started from, so:
 
 * a run that stops before its marker leaves an incomplete snapshot that is
   never read and never current;
-* rerunning a batch whose snapshot is complete returns that snapshot instead
-  of merging the batch twice (which would double its hearing counts);
-* rerunning an interrupted batch starts again from the last complete snapshot.
+* a batch that the current snapshot already holds is not merged twice (which
+  would double its hearing counts), whatever was published since;
+* rerunning an interrupted batch starts again from the last complete snapshot;
+* an export that has changed since, for example by new notes, takes the place
+  of the published store, and the batch is merged into it.
 
 The totals are computed from the all_cases just written, never from the
 previous store, and the input store is never overwritten in place.
@@ -16,6 +18,8 @@ previous store, and the input store is never overwritten in place.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +27,46 @@ from pyspark.sql import functions as F
 from courtrecs.operators import cleaning, merge, rollups
 from courtrecs.sources import store
 
-TABLES = ("all_cases", "weekly_totals", "monthly_totals")
+
+class Mark(NamedTuple):
+    """What the marker of a complete snapshot says."""
+
+    snapshot: str
+    batch: str = ""
+    base: str = ""
+    export: str = ""
 
 
-def _markers(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
-    """(snapshot_id, batch_id, base_id) of every complete snapshot, oldest first."""
+def _marks(spark: SparkSession, root: str) -> list[Mark]:
+    """Every complete snapshot, oldest first."""
     try:
         marks = spark.read.text(f"{root.rstrip('/')}/snapshots/*/{store.MARKER}")
     except AnalysisException:
         return []
-    rows = [r.value.split("\t") for r in marks.distinct().collect()]
-    return sorted((r[0], r[1] if len(r) > 1 else "", r[2] if len(r) > 2 else "") for r in rows)
+    return sorted(Mark(*r.value.split("\t")) for r in marks.distinct().collect())
+
+
+def _newest(spark: SparkSession, root: str, name: str) -> tuple[Mark | None, DataFrame | None]:
+    """The newest complete snapshot that has the table, and the table."""
+    for mark in reversed(_marks(spark, root)):
+        try:
+            return mark, spark.read.parquet(f"{store.snapshot_dir(root, mark.snapshot)}/{name}")
+        except AnalysisException:
+            continue
+    return None, None
 
 
-def current_all_cases(spark: SparkSession, root: str) -> DataFrame | None:
-    """The all_cases table of the current (newest complete) snapshot, if any."""
-    marks = _markers(spark, root)
-    if not marks:
-        return None
-    return spark.read.parquet(f"{store.snapshot_dir(root, marks[-1][0])}/all_cases")
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest weekly_totals, monthly_totals or all_cases of a complete snapshot, if any."""
+    return _newest(spark, root, name)[1]
+
+
+def _holds(marks: list[Mark], mark: Mark, batch_id: str) -> bool:
+    """Whether the snapshot, or one that it was built on, published the batch."""
+    by_id = {m.snapshot: m for m in marks}
+    while mark is not None and mark.batch != batch_id:
+        mark = by_id.get(mark.base)
+    return mark is not None
 
 
 def batch_name(job: str, *inputs: DataFrame) -> str:
@@ -64,39 +89,33 @@ def publish_batch(
     """Merge ``batch`` into the current store under ``root`` and publish all three tables.
 
     ``initial_store`` (a typed case table) is the store when ``root`` has no
-    complete snapshot yet. Returns all_cases as published, in (date,
-    case_number) order.
+    complete snapshot yet, or when it has changed since the last one. Returns
+    the current all_cases, in (date, case_number) order.
     """
-    marks = _markers(spark, root)
-    done = [m for m in marks if m[1] == batch_id]
-    if done:
-        return _read_published(spark, root, done[-1][0])
-    base_id = marks[-1][0] if marks else ""
-    base = spark.read.parquet(f"{store.snapshot_dir(root, base_id)}/all_cases") if base_id else initial_store
+    export = batch_name("export", initial_store)
+    mark, base = _newest(spark, root, "all_cases")
+    if mark and mark.export in ("", export):
+        if _holds(_marks(spark, root), mark, batch_id):
+            return in_order(base)
+    else:
+        mark, base = None, initial_store
     merged = merge.merge_batch(base, batch, tiebreak=tiebreak)
+    return publish_cases(spark, root, merged, batch_id, mark.snapshot if mark else "", export)
+
 
+def publish_cases(spark: SparkSession, root: str, cases: DataFrame, batch_id: str, base: str = "", export: str = "") -> DataFrame:
+    """Write a case table and its totals as a new snapshot, and make it current."""
     snapshot_id = store.new_snapshot_id()
     target = store.snapshot_dir(root, snapshot_id)
-    merged.orderBy(F.col("date").asc_nulls_first(), F.col("case_number").asc()).write.mode("overwrite").parquet(
-        f"{target}/all_cases"
-    )
+    in_order(cases).write.mode("overwrite").parquet(f"{target}/all_cases")
     published = spark.read.parquet(f"{target}/all_cases")
     fed = cleaning.fed_cases(published)
     rollups.weekly_totals(fed).write.mode("overwrite").parquet(f"{target}/weekly_totals")
     rollups.monthly_totals(fed).write.mode("overwrite").parquet(f"{target}/monthly_totals")
-    marker = spark.createDataFrame([(f"{snapshot_id}\t{batch_id}\t{base_id}",)], "value string")
+    marker = spark.createDataFrame([("\t".join(Mark(snapshot_id, batch_id, base, export)),)], "value string")
     marker.coalesce(1).write.mode("overwrite").text(f"{target}/{store.MARKER}")
-    return _read_published(spark, root, snapshot_id)
-
-
-def _read_published(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame:
-    df = spark.read.parquet(f"{store.snapshot_dir(root, snapshot_id)}/all_cases")
-    return df.orderBy(F.col("date").asc_nulls_first(), F.col("case_number").asc())
+    return in_order(published)
 
 
-def published_table(spark: SparkSession, root: str, name: str, batch_id: str | None = None) -> DataFrame | None:
-    """weekly_totals, monthly_totals or all_cases of the current snapshot, or of the one that published ``batch_id``."""
-    marks = [m for m in _markers(spark, root) if batch_id in (None, m[1])]
-    if not marks:
-        return None
-    return spark.read.parquet(f"{store.snapshot_dir(root, marks[-1][0])}/{name}")
+def in_order(cases: DataFrame) -> DataFrame:
+    return cases.orderBy(F.col("date").asc_nulls_first(), F.col("case_number").asc())

@@ -1,7 +1,10 @@
 """Snapshots: atomic switch, restart after an interruption, CSV backup round trip."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from courtrecs import schemas
 from courtrecs.operators import merge
 from courtrecs.plans import legacy_jobs, page_jobs, publish, publish_jobs, store_jobs
 from courtrecs.sources import backups, store
@@ -17,7 +20,7 @@ def test_interrupted_snapshot_is_ignored_and_rerun_is_exact(spark, sf0001, tmp_p
     batch = page_jobs.pages_to_cases(spark, sf0001)
     # A stopped run: all_cases written, no totals and no marker.
     merge.merge_batch(initial, batch).write.parquet(f"{store.snapshot_dir(root, '00000000000000000000-dead')}/all_cases")
-    assert publish.current_all_cases(spark, root) is None
+    assert publish.published_table(spark, root, "all_cases") is None
     first = publish.publish_batch(spark, root, batch, "b1", initial)
     again = publish.publish_batch(spark, root, batch, "b1", initial)
     want = merge.merge_batch(initial, batch)
@@ -87,3 +90,33 @@ def test_jobs_leave_their_reports(spark, sf0001, tmp_path):
     assert _sorted(spark.read.parquet(f"{tabs}/dropped_rows").drop("run")) == _sorted(legacy_jobs.drop_bad_dates(spark, sf0001))
     gate = legacy_jobs.schema_gate(spark, sf0001).where("status <> 'read'")
     assert _sorted(spark.read.parquet(f"{tabs}/skipped_tabs").drop("run")) == _sorted(gate)
+
+
+def _case(number, day, notes=None, **values):
+    columns = dict.fromkeys(schemas.CASE_COLUMNS + schemas.STORE_NOTES_COLUMNS)
+    return columns | {"case_number": number, "date": dt.date(2020, 3, day), "type": "FED", "notes": notes} | values
+
+
+def _cases(spark, *rows):
+    schema = schemas.case_schema(schemas.STORE_NOTES_COLUMNS)
+    return spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
+
+
+def test_a_used_root_follows_its_inputs(spark, tmp_path):
+    root = str(tmp_path / "pub")
+    export = _cases(spark, _case("A", 1, "call back"), _case("B", 1))
+    one, two = (_cases(spark, r).select(*schemas.CASE_COLUMNS) for r in (_case("A", 2), _case("C", 3)))
+
+    def published(batch, name, stored):
+        return [(r.case_number, r.date.day, r.num_hearings, r.notes) for r in publish.publish_batch(spark, root, batch, name, stored).collect()]
+
+    assert published(one, "one", export) == [("B", 1, 1, None), ("A", 2, 1, "call back")]
+    both = [("B", 1, 1, None), ("A", 2, 1, "call back"), ("C", 3, 1, None)]
+    assert published(two, "two", export) == both
+    assert published(one, "one", export) == both  # held already, and nothing published since is lost
+    noted = _cases(spark, _case("A", 1, "moved out"), _case("B", 1, "called"))
+    assert published(one, "one", noted) == [("B", 1, 1, "called"), ("A", 2, 1, "moved out")]
+    # An overwritten case table has no totals; the last ones stay readable, and the next batch builds on the new table.
+    store.write_snapshot(spark, root, {"all_cases": _cases(spark, _case("D", 4))})
+    assert publish.published_table(spark, root, "weekly_totals").agg(F.sum("num_fed_hearings")).first()[0] == 2
+    assert published(two, "two", noted) == [("C", 3, 1, None), ("D", 4, 1, None)]
