@@ -76,13 +76,9 @@ def kept_row_maps(table: Column) -> Column:
 
 def docket_rows(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """One row per <tr> of the page: the text of the first element of each class, else null."""
-    all_rows = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.col("tables"),
-                lambda t: F.transform(t["rows"], lambda r: F.struct(r["page_row_idx"].alias("i"), r["cells"].alias("cells"))),
-            )
-        )
+    outer = F.filter("tables", lambda t: t["outer"])  # which list the rows of nested tables too
+    all_rows = F.flatten(
+        F.transform(outer, lambda t: F.transform(t["rows"], lambda r: F.struct(r["page_row_idx"].alias("i"), r["cells"].alias("cells"))))
     )
     exploded = parsed.select(*keys, F.explode(all_rows).alias("_r"))
     cells = F.col("_r.cells")

@@ -1,11 +1,12 @@
 """Landed HTML pages -> a nested column of their tables.
 
-This is the one Python stage of the library. A ``mapInArrow`` pass runs the
-standard library's ``html.parser`` over each page and emits, per page::
+This is the one Python stage of the library. A ``mapInArrow`` pass finds the
+tags of each page with one compiled expression and emits, per page::
 
     tables: array<struct<
         table_idx int,                 -- document order of the <table> start tag
         id string, classes array<string>,
+        outer boolean,                 -- whether no other table lists its rows too
         rows array<struct<
             row_idx int,               -- index among the table's <tr> descendants
             page_row_idx int,          -- index among all <tr> of the page
@@ -25,8 +26,9 @@ and drops the HTML text so that no later shuffle carries it.
 
 from __future__ import annotations
 
+import re
 import sys
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -41,6 +43,16 @@ VOID_TAGS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
 )
 
+# Elements whose content is text up to their own end tag.
+RAW_TEXT_TAGS = frozenset(["script", "style"])
+
+# A comment or declaration, or a tag: its slash, name and attributes, in which quoted values may hold any sign.
+_TAG = re.compile(
+    r"""<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+
 CELL_TYPE = T.StructType(
     [
         T.StructField("tag", T.StringType()),
@@ -61,6 +73,7 @@ TABLE_TYPE = T.StructType(
         T.StructField("table_idx", T.IntegerType()),
         T.StructField("id", T.StringType()),
         T.StructField("classes", T.ArrayType(T.StringType())),
+        T.StructField("outer", T.BooleanType()),
         T.StructField("rows", T.ArrayType(ROW_TYPE)),
     ]
 )
@@ -72,6 +85,7 @@ _ARROW_TABLES = pa.list_(
             ("table_idx", pa.int32()),
             ("id", pa.string()),
             ("classes", pa.list_(pa.string())),
+            ("outer", pa.bool_()),
             (
                 "rows",
                 pa.list_(
@@ -101,7 +115,12 @@ _ARROW_TABLES = pa.list_(
 )
 
 
-class _TableScanner(HTMLParser):
+def _attributes(text: str) -> list[tuple[str, str]]:
+    """Names in lower case and values without quotes, entities decoded."""
+    return [(name.lower(), unescape(value[1:-1] if value[:1] in ("'", '"') else value)) for name, value in _ATTRIBUTE.findall(text)]
+
+
+class _TableScanner:
     """Collects tables, their rows and every element inside a row, with text spans.
 
     Text is appended to two chunk lists (plain, and with <br> as a space); an
@@ -110,7 +129,6 @@ class _TableScanner(HTMLParser):
     """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.chunks: list[str] = []
         self.chunks_br: list[str] = []
         self.stack: list[list] = []  # open elements: [tag, [(kind, record), ...]]
@@ -139,6 +157,7 @@ class _TableScanner(HTMLParser):
                 "table_idx": len(self.tables),
                 "id": next((v for k, v in attrs if k == "id"), None),
                 "classes": self._classes(attrs),
+                "outer": not self.open_tables,
                 "rows": [],
             }
             self.tables.append(table)
@@ -180,13 +199,28 @@ class _TableScanner(HTMLParser):
         for record in reversed(records):
             self._end_record(record)
 
-    def handle_starttag(self, tag, attrs):
-        self._start(tag, attrs, tag in VOID_TAGS)
-
-    def handle_startendtag(self, tag, attrs):
-        self._start(tag, attrs, True)
-
-    def handle_endtag(self, tag):
+    def feed(self, html: str) -> None:
+        at, search = 0, _TAG.search
+        while found := search(html, at):
+            if found.start() > at:
+                self._text(html[at : found.start()])
+            at = found.end()
+            slash, tag, attributes = found.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if slash:
+                self._end(tag)
+                continue
+            self._start(tag, _attributes(attributes) if attributes else (), tag in VOID_TAGS or attributes.endswith("/"))
+            if tag in RAW_TEXT_TAGS:
+                end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
+                end = end.start() if end else len(html)
+                self._text(html[at:end], raw=True)
+                at = end
+        self._text(html[at:])
+
+    def _end(self, tag: str) -> None:
         if tag in VOID_TAGS:
             return
         # Close up to the matching open element; an unmatched end tag is ignored.
@@ -197,9 +231,11 @@ class _TableScanner(HTMLParser):
                 del self.stack[i:]
                 return
 
-    def handle_data(self, data):
-        self.chunks.append(data)
-        self.chunks_br.append(data)
+    def _text(self, text: str, raw: bool = False) -> None:
+        if self.open_rows:  # no other text is part of a cell
+            text = text if raw or "&" not in text else unescape(text)
+            self.chunks.append(text)
+            self.chunks_br.append(text)
 
     def result(self) -> list[dict]:
         for _, records in reversed(self.stack):
@@ -208,7 +244,7 @@ class _TableScanner(HTMLParser):
         plain, with_br = self.chunks, self.chunks_br
         if self.stray_rows:
             # Rows without a table come last, under a table that no id or class names.
-            self.tables.append({"table_idx": len(self.tables), "id": None, "classes": [], "rows": self.stray_rows})
+            self.tables.append({"table_idx": len(self.tables), "id": None, "classes": [], "outer": True, "rows": self.stray_rows})
         out = []
         for table in self.tables:
             rows = []
@@ -223,7 +259,7 @@ class _TableScanner(HTMLParser):
                     for c in row["cells"]
                 ]
                 rows.append({"row_idx": i, "page_row_idx": row["page_row_idx"], "cells": cells})
-            out.append({"table_idx": table["table_idx"], "id": table["id"], "classes": table["classes"], "rows": rows})
+            out.append({**table, "rows": rows})
         return out
 
 
@@ -233,7 +269,6 @@ def parse_tables_text(html: str | None) -> list[dict] | None:
         return None
     scanner = _TableScanner()
     scanner.feed(html)
-    scanner.close()
     return scanner.result()
 
 

@@ -1,10 +1,14 @@
 """Values of jobs over landed pages, on small tables whose pages, names and dates are made up for the tests."""
 
 from datetime import date, datetime
+from html.parser import HTMLParser
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from courtrecs.plans import county_jobs, page_jobs, report_jobs
+from courtrecs.sources.html import VOID_TAGS, parse_tables_text
 
 CASE_SCHEMA = "page_id long, case_number string, date date, room string, fetched_at timestamp, html string"
 DOCKET_SCHEMA = "page_id long, date date, room string, fetched_at timestamp, html string"
@@ -102,3 +106,51 @@ def test_terminal_parties_come_from_the_latest_page(spark, save):
     ]
     tables = save("terminal_pages", rows, "page_id long, case string, fetched_at timestamp, html string")
     assert _rows(county_jobs.terminal_parties(spark, tables)) == [(" T1", None, None), ("T1", "Oak", "Doe, Roe")]
+
+
+class _Reference(HTMLParser):
+    """Rows of a page by the standard library's parser: classes and text of each element in them."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open, self.rows = [], []
+
+    def handle_starttag(self, tag, attrs):
+        cell = [tag, (dict(attrs).get("class") or "").split(), ""]
+        for _, _, row in self.open:
+            if row is not None:
+                row.append(cell)
+        if tag not in VOID_TAGS:
+            self.open.append((tag, cell, [] if tag == "tr" else None))
+            if tag == "tr":
+                self.rows.append(self.open[-1][2])
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.open.pop()
+
+    def handle_endtag(self, tag):
+        if tag in [t for t, _, _ in self.open]:
+            while self.open.pop()[0] != tag:
+                pass
+
+    def handle_data(self, data):
+        for _, cell, _ in self.open:
+            cell[2] += data
+
+
+MARKUP = [
+    "<table id=x class='a b'>", "</table>", "<tr>", "</tr>", "<TD Class=c>", "</td>", "<br>", "<br/>", "<b>", "</b>", "<!-- <td> -->", "<!DOCTYPE html>",
+    "a < b", "x &amp; y", "&lt;i&gt;", '<a href="x>y" class="k  l">', "</a>", "<script>if (a<b) '<td>'</script>", "<p/>", "é &nbsp;", '<th\n class="q">',
+]
+
+
+@given(st.lists(st.sampled_from(MARKUP), max_size=30))
+def test_rows_equal_the_standard_parser(parts):
+    page = "".join(parts)
+    reference = _Reference()
+    reference.feed(page)
+    reference.close()
+    rows = {r["page_row_idx"]: r["cells"] for t in parse_tables_text(page) if t["outer"] for r in t["rows"]}
+    assert [[[c["tag"], c["classes"], c["text"]] for c in rows[i]] for i in sorted(rows)] == reference.rows
