@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtrecs import schemas
 from courtrecs.functions.dates import canonical_date, week_start
 from courtrecs.functions.history import evicted_flag, last_writ_time, normalize_action, parse_history, writ_flag
 from courtrecs.operators import extract
@@ -100,6 +103,21 @@ def regional_weekly_cases(spark: SparkSession, tables_dir: str, store_location:
     return cases.groupBy("court_location", week_start(F.col("date")).alias("week_start")).agg(F.count("*").alias("cases"))
 
 
+def outreach_list(spark: SparkSession, tables_dir: str, first_date: str = "2021-01-01", last_date: str = "2021-12-31") -> DataFrame:
+    """Eviction cases heard in a period whose tenants nobody has contacted: no stored row of the case has a note of any kind.
+
+    A case shows its earliest hearing in the period, and how many it has there.
+    """
+    period = F.col("date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
+    pages = (page_jobs.docket_pages(spark, tables_dir, period), page_jobs.case_pages(spark, tables_dir, period))
+    cases = page_jobs.cases_of(page_jobs.matched_records(*pages))
+    noted = reduce(lambda a, b: a | b, [F.coalesce(F.col(c).rlike(r"\S"), F.lit(False)) for c in schemas.STORE_NOTES_COLUMNS])
+    contacted = store_jobs.stored_raw(spark, tables_dir).where(noted).select("case_number").distinct()
+    first = F.min(F.struct("date", "room", "plaintiff", "defendant")).alias("first")
+    heard = cases.groupBy("case_number").agg(first, F.count("*").alias("hearings"))
+    return heard.join(contacted, "case_number", "left_anti").select("case_number", "first.*", "hearings")
+
+
 def batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases that the landed pages add to the store, or whose hearing date or outcome they change."""
     watched = ["date", "writ_of_restitution", "evicted_flag"]
@@ -114,12 +132,8 @@ def batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("case_number", change.alias("change"), *columns).where("change is not null")
 
 
-def landlord_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landlords that are plaintiffs of one eviction case, directly or through others, with the size of their group.
-
-    Names are compared by letters and digits only. All plaintiffs of a case are in one group, so a
-    case is linked to its first landlord alone and counted once there, however many sue in it.
-    """
+def landlords_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(case_number, key, landlord)`` once for each plaintiff of an eviction case; ``key`` is the name in letters and digits only."""
     shared_root(spark)
     parsed = page_jobs.parsed_case_pages(page_jobs.case_pages(spark, tables_dir))
     records = extract.case_records(parsed, ["case_number", "tables"]).where("reject_reason is null and type = 'FED'")
@@ -127,8 +141,16 @@ def landlord_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     plaintiffs = F.filter(parties, lambda m: m["Party Type"] == F.lit("PLAINTIFF"))
     names = records.select("case_number", F.explode(F.transform(plaintiffs, lambda m: m["Name"])).alias("name"))
     named = names.select("case_number", normalize_action(F.col("name")).alias("key"), F.trim("name").alias("landlord"))
-    named = named.where("key <> ''").groupBy("case_number", "key").agg(F.min("landlord").alias("landlord")).checkpoint()
+    return named.where("key <> ''").groupBy("case_number", "key").agg(F.min("landlord").alias("landlord")).checkpoint()
+
 
+def landlord_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landlords that are plaintiffs of one eviction case, directly or through others, with the size of their group.
+
+    Names are compared by letters and digits only. All plaintiffs of a case are in one group, so a
+    case is linked to its first landlord alone and counted once there, however many sue in it.
+    """
+    named = landlords_by_case(spark, tables_dir)
     landlords = named.groupBy("key").agg(F.min("landlord").alias("landlord"))
     suits = named.select("case_number", "key").join(landlords, "key").select("case_number", "landlord")
     cases = suits.groupBy("case_number").agg(F.min("landlord").alias("first"))

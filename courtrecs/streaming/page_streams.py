@@ -21,9 +21,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtrecs.functions.history import evicted_flag, parse_history
 from courtrecs.operators import cleaning, merge, rollups
 from courtrecs.plans import page_jobs, store_jobs
-from courtrecs.session import new_run_dir
+from courtrecs.session import new_run_dir, shared_root
 from courtrecs.tables import read_table
 
 
@@ -146,3 +147,36 @@ def case_pages_stream_upsert(spark: SparkSession, tables_dir: str, state_dir: st
 def weekly_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Weekly totals of the store kept current from a stream of case page files."""
     return rollups.weekly_totals(cleaning.fed_cases(case_pages_stream_upsert(spark, tables_dir, state_dir)))
+
+
+# ---------------------------------------------------------------- eviction alerts
+
+
+def stream_alerts(spark: SparkSession, stream: DataFrame, state_dir: str, stop_after: int | None = None) -> None:
+    """Append an alert to ``<state>/alerts`` for each case whose first page with a standing writ is in the batch."""
+    log = f"{state_dir}/alerts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = page_jobs.case_records_all(batch).where("reject_reason is null and type = 'FED'")
+        standing = records.where(evicted_flag(parse_history(F.col("action_history"))))
+        page = F.struct("page_id", "date", "room", "plaintiff", "defendant", "fetched_at")
+        alerts = standing.groupBy("case_number").agg(F.min_by(page, "page_id").alias("page")).select("case_number", "page.*")
+        earlier = _read_log(batch.sparkSession, log)
+        if earlier is not None:
+            # A batch that runs again does not see what it wrote the first time.
+            alerts = alerts.join(earlier.where(F.col("batch") < batch_id).select("case_number"), "case_number", "left_anti").checkpoint()
+        alerts.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    shared_root(spark)
+    _run(stream, handle, state_dir, stop_after)
+
+
+def eviction_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One alert for each eviction case, given when the first page that shows a standing writ lands.
+
+    Called again with the same ``state_dir``, it reads only what has landed since. Alerts are never repeated or withdrawn.
+    """
+    state = state_dir or new_run_dir(spark, "streams")
+    schema = read_table(spark, tables_dir, "case_pages").schema
+    stream_alerts(spark, page_stream(spark, tables_dir, "case_pages", schema), state)
+    return spark.read.parquet(f"{state}/alerts").drop("batch")

@@ -81,3 +81,13 @@ def test_batch_changes_match_a_comparison_of_both_tables(spark, sf0001):
     got = {r.case_number: r for r in report_jobs.batch_changes(spark, sf0001).collect()}
     assert set(got) == {k for k, v in after.items() if before.get(k) != v} != set()
     assert {k for k, r in got.items() if r.change == "new"} == set(after) - set(before)
+
+
+def test_outreach_leaves_out_cases_with_any_note(spark, sf0001):
+    found = report_jobs.outreach_list(spark, sf0001, "2020-01-01", "2020-12-31").collect()
+    cases = {}
+    for r in page_jobs.page_cases(spark, sf0001).where("year(date) = 2020").collect():
+        cases.setdefault(r.case_number, []).append((r.date, r.room, r.plaintiff, r.defendant))
+    noted = {r.case_number for r in store_jobs.stored_raw(spark, sf0001).collect() if (r.notes + r.outreach_status + r.volunteer).strip()}
+    assert cases.keys() & noted
+    assert sorted(tuple(r) for r in found) == sorted((n, *min(rows), len(rows)) for n, rows in cases.items() if n not in noted)

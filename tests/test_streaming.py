@@ -2,9 +2,9 @@
 
 import pyarrow.parquet as pq
 
-from courtrecs.plans import page_jobs
+from courtrecs.functions.history import evicted_flag, parse_history
 from courtrecs.operators import merge
-from courtrecs.plans import store_jobs
+from courtrecs.plans import page_jobs, store_jobs
 from courtrecs.streaming import page_streams
 
 
@@ -64,3 +64,16 @@ def test_registered_streams_resume_over_folder_tables(spark, sf0001, tmp_path):
     rejects = spark.read.parquet(f"{state}/cases/rejects")
     last = rejects.where(rejects.run == rejects.agg({"run": "max"}).first()[0])
     assert last.count() == page_jobs.case_rejects(spark, sf0001).count()
+
+
+def test_alerts_are_given_once(spark, sf0001, tmp_path):
+    land, state = str(tmp_path / "land"), str(tmp_path / "state")
+    pages = spark.read.parquet(f"{sf0001}/case_pages.parquet")
+    pages.where("page_id % 2 = 0").write.parquet(f"{land}/case_pages.parquet")
+    first = {tuple(r) for r in page_streams.eviction_alerts_stream(spark, land, state).collect()}
+    pages.write.mode("append").parquet(f"{land}/case_pages.parquet")  # the first half lands again
+    found = [tuple(r) for r in page_streams.eviction_alerts_stream(spark, land, state).collect()]
+    records = page_jobs.case_records_all(pages).where("reject_reason is null and type = 'FED'")
+    standing = records.where(evicted_flag(parse_history(records.action_history))).select("case_number").distinct().collect()
+    assert first < set(found) and len(found) == len(set(found))
+    assert sorted(r[0] for r in found) == sorted(r.case_number for r in standing)
