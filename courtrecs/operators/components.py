@@ -17,7 +17,7 @@ from courtrecs.session import shared_root
 # Ship this module's functions to executors by value, so they need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Edges that a task holds before it reduces them to a forest.
+# Edges that a task holds at a time, to reduce them to a forest.
 EDGES_HELD = 1 << 20
 
 
@@ -63,7 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 
     Nodes may be numbers or texts. Every task first reduces its edges to a forest, and does so again after one shuffle,
-    so that dense groups shrink to about an edge a node. Each pass then links the larger neighbours
+    so that dense groups shrink to about an edge a node. What is left is merged into as few tasks as can hold it, and
+    reduced once more; where one task holds all, that is the result. Otherwise each pass links the larger neighbours
     of a node, and the smaller ones, to the smallest node around it, until every node points at its component. The
     passes grow with the logarithm of what is left. No node's neighbours are ever
     gathered: a pass is an aggregation and a join, and each result is
@@ -73,8 +74,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_root(edges.sparkSession)
     ends = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     schema = ends.schema
-    stars = ends.mapInArrow(_forest, schema).repartition("u").mapInArrow(_forest, schema).distinct().checkpoint()
-    while _unsettled(stars):
+    stars = ends.mapInArrow(_forest, schema).repartition("u").mapInArrow(_forest, schema).checkpoint()
+    tasks = 1 + stars.count() // EDGES_HELD
+    stars = stars.coalesce(tasks).mapInArrow(_forest, schema).checkpoint()
+    while tasks > 1 and _unsettled(stars):
         around = stars.union(stars.select("v", "u"))
         least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = around.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from courtrecs.operators import components
 
 
@@ -29,13 +31,18 @@ def check(spark, edges, kind, parts=6):
     assert {r.id: r.component for r in rows} == plain(edges)
 
 
-def test_random_graphs(spark):
+@pytest.fixture(params=[components.EDGES_HELD, 30], ids=["one task holds all", "many passes"])
+def held(request, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_HELD", request.param)
+
+
+def test_random_graphs(spark, held):
     pick = random.Random(3)
     check(spark, [(pick.randrange(400), pick.randrange(400)) for _ in range(250)], "long")
     check(spark, [(f"é{pick.randrange(90)}", f"n{pick.randrange(90)}") for _ in range(70)] + [(None, "n1"), ("x", "x")], "string")
 
 
-def test_chains_hubs_and_dense_groups(spark):
+def test_chains_hubs_and_dense_groups(spark, held):
     order = list(range(300))
     random.Random(5).shuffle(order)
     chain = list(zip(order[:-1], order[1:]))
