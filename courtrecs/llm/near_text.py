@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,44 +118,46 @@ def spread(members: DataFrame, group: str) -> DataFrame:
     return members.withColumn("pair", F.explode(own)).drop(group, "blocks").withColumnRenamed("pair", group)
 
 
+def _compare_nodes(members: DataFrame) -> DataFrame:
+    """Candidate links within the nodes of ``members(node, id, tokens)``."""
+    dealt = members.select("node", "id", "tokens").repartition("node").sortWithinPartitions("node")
+    return dealt.mapInArrow(_small_nodes, "a long, b long")
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that hold every pair of similar sets in one group; ``sets`` has id, roots and tokens."""
+    """Links ``(a, b)`` that hold every pair of similar sets in one group; ``sets`` has id, roots and tokens.
+
+    Members of large nodes take their tokens along as they branch, so a further depth reads only what the last one has left.
+    """
     paths = [F.xxhash64(F.lit(t), F.col("roots")[t]) for t in range(TREES)]
     nodes = sets.select("id", F.explode(F.array(*paths)).alias("node"))
-    links = None
-    for depth in range(MAX_DEPTH + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("chosen")).where("n > 1")
-        sized = nodes.join(sizes, "node").join(sets.select("id", "tokens"), "id")
-        small = sized.where(F.col("n") <= SMALL_NODE)
-        if depth == MAX_DEPTH:  # whatever is left is compared exhaustively
-            blocks = F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")
-            small = spread(sized.select("node", "id", "tokens", blocks), "node")
-        found = (
-            small.select("node", "id", "tokens")
-            .repartition("node")
-            .sortWithinPartitions("node")
-            .mapInArrow(_small_nodes, "a long, b long")
-        )
-        links = found if links is None else links.union(found)
-        if depth == MAX_DEPTH:
-            break
-        chosen = sets.select(F.col("id").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
-        same = F.aggregate(
-            F.zip_with("tokens", "chosen_tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x
-        )
-        large = (
-            sized.where((F.col("n") > SMALL_NODE) & (F.col("id") != F.col("chosen")))
-            .join(chosen, "chosen")
-            .select("node", "id", "chosen", "tokens", (same / TOKENS).alias("near"))
-            .checkpoint()
-        )
-        if large.isEmpty():
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    sized = nodes.join(sizes, "node").join(sets.select("id", "tokens"), "id")
+    links = _compare_nodes(sized.where(F.col("n") <= SMALL_NODE))
+
+    left = sized.where(F.col("n") > SMALL_NODE).select("node", "id", "tokens").checkpoint()
+    small, wide = [], []
+    same = F.aggregate(F.zip_with("tokens", "chosen.tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
+    at = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
+    for _ in range(MAX_DEPTH):
+        if left.isEmpty():
             break
-        links = links.union(large.where(F.col("near") >= AROUND).select("id", "chosen"))
-        at = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
-        nodes = large.where(F.col("near") < LEAVES).select(
-            "id", F.xxhash64("node", F.get("tokens", at)).alias("node")
-        )
+        chosen = left.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("id", "tokens")).alias("chosen")).where("n > 1")
+        near = F.when(F.col("n") > SMALL_NODE, same / TOKENS)  # null in small nodes
+        members = left.join(chosen, "node").select("node", "id", "tokens", F.col("chosen.id").alias("chosen"), near.alias("near"))
+        members = members.checkpoint()
+        small.append(members.where("near is null").select("node", "id", "tokens"))
+        others = members.where("id <> chosen")
+        wide.append(others.where(F.col("near") >= AROUND).select("id", "chosen"))
+        left = others.where(F.col("near") < LEAVES).select(F.xxhash64("node", F.get("tokens", at)).alias("node"), "id", "tokens")
+    else:  # whatever is left at the last depth is compared exhaustively
+        blocks = left.groupBy("node").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks")).where("n > 1")
+        links = links.union(_compare_nodes(spread(left.join(blocks.drop("n"), "node"), "node")))
+    if small:
+        # Few rows are left at most depths, so the parts of all are read by as many tasks as those of one.
+        parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        small, wide = (reduce(DataFrame.union, x).coalesce(parts) for x in (small, wide))
+        links = links.union(wide).union(_compare_nodes(small))
     return links
 
 
@@ -168,8 +171,7 @@ def links_in_large_groups(members: DataFrame) -> DataFrame:
     rows = [F.xxhash64("part", F.lit(k), *[F.col("tokens")[k + i] for i in range(3)]) for k in range(0, TOKENS - 2, 3)]
     nodes = members.select("id", "tokens", F.explode(F.array(*rows)).alias("node"))
     sizes = nodes.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    dealt = spread(nodes.join(sizes.drop("n"), "node"), "node").select("node", "id", "tokens")
-    return dealt.repartition("node").sortWithinPartitions("node").mapInArrow(_small_nodes, "a long, b long")
+    return _compare_nodes(spread(nodes.join(sizes.drop("n"), "node"), "node"))
 
 
 def with_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
