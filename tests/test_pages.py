@@ -1,14 +1,16 @@
 """Page parsing and extraction on hand-written pages, plus a round trip."""
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
 from courtrecs.operators import extract
 from courtrecs.plans import page_jobs
-from courtrecs.sources.html import parse_tables, parse_tables_text
+from courtrecs.sources.html import parse_tables, parse_tables_text, table_batches
 
 # Docket and case pages made up for the test.
 DOCKET_PAGE = """<table>
@@ -140,3 +142,17 @@ def test_whole_pages_are_parsed(page, tables, texts):
     found = parse_tables_text(page)
     assert [t["id"] for t in found] == tables
     assert [c["text"] for t in found for r in t["rows"] for c in r["cells"]] == texts
+
+
+def test_parsing_takes_no_more_memory_for_more_pages():
+    html = [None, DOCKET_PAGE * 300, ""] + [DOCKET_PAGE * 20] * 1000
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(len(html))), "html": html})
+    ids, rows = [], 0
+    tracemalloc.start()
+    for batch in table_batches("html", ["page_id"])(iter([pages])):
+        ids += batch.column("page_id").to_pylist()
+        rows += sum(len(t["rows"]) for tables in batch.column("tables").slice(0, 2).to_pylist() for t in tables or [])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == list(range(len(html))) and rows > 4 * 300
+    assert peak < 60 << 20
