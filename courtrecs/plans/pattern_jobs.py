@@ -76,27 +76,40 @@ def case_courses(spark: SparkSession, tables_dir: str, min_share: float = 0.05)
     """Orders of court actions on ever later days that many cases share, and how many of these end in eviction.
 
     Courses grow by one action a pass, from those that enough cases follow. A case keeps what is left of its
-    history after the earliest way to follow a course, which is all that longer ones can use.
+    history after the earliest way to follow a course, which is all that longer ones can use: the actions of each
+    later day, without those that too few cases take there. Cases with the same left are counted together.
     """
     shared_root(spark)
     entries = F.col("entries")
     cases = store_jobs.current_fed_cases(spark, tables_dir).select(parse_history(F.col("action_history")).alias("entries"))
     dated = F.filter(entries, lambda e: e["ts"].isNotNull() & (e["action"] != ""))
-    days = F.array_distinct(F.transform(dated, lambda e: F.struct(e["ts"].cast("date").alias("day"), e["action"].alias("action"))))
-    rows = cases.select(evicted_flag(entries).alias("evicted"), F.array().cast("array<string>").alias("course"), days.alias("rest")).checkpoint()
-    total, found = rows.count(), None
+    taken = F.array_sort(F.array_distinct(F.transform(dated, lambda e: F.struct(e["ts"].cast("date").alias("day"), e["action"].alias("action")))))
+    cases = cases.select(evicted_flag(entries).cast("long").alias("evictions"), taken.alias("taken"))
+    dates = F.array_distinct(F.transform("taken", lambda e: e["day"]))
+    days = F.transform(dates, lambda d: F.transform(F.filter("taken", lambda e: e["day"] == d), lambda e: e["action"]))
+    cases = cases.select(F.array().cast("array<string>").alias("course"), days.alias("days"), F.lit(1).alias("cases"), "evictions")
+    rows, found = _counted(cases, "course", "days").checkpoint(), None
+    total = rows.agg(F.sum("cases")).first()[0] or 1
     while True:
-        actions = F.array_distinct(F.transform("rest", lambda e: e["action"]))
-        steps = rows.select("*", F.explode(actions).alias("action"))
-        day = F.array_min(F.transform(F.filter("rest", lambda e: e["action"] == F.col("action")), lambda e: e["day"]))
-        steps = steps.select("evicted", F.array_append("course", F.col("action")).alias("course"), "rest", day.alias("day"))
-        steps = steps.select("evicted", "course", F.filter("rest", lambda e: e["day"] > F.col("day")).alias("rest"))
-        counts = steps.groupBy("course").agg(F.count("*").alias("cases"), F.count_if("evicted").alias("evictions"))
-        usual = counts.where(F.col("cases") / F.lit(max(total, 1)) >= min_share).checkpoint()
-        found = usual if found is None else found.union(usual)
+        steps = rows.select("course", F.explode(F.array_distinct(F.flatten("days"))).alias("action"), "cases", "evictions")
+        usual = _counted(steps, "course", "action").where(F.col("cases") / F.lit(total) >= min_share).checkpoint()
+        courses = usual.select(F.array_append("course", F.col("action")).alias("course"), "cases", "evictions")
+        found = courses if found is None else found.union(courses)
         if usual.isEmpty():
             return found
-        rows = steps.where(F.size("rest") > 0).join(usual.select("course"), "course", "left_semi").select("evicted", "course", "rest").checkpoint()
+        # A longer course is no more usual than the same without one action, so other actions can go.
+        following = usual.groupBy("course").agg(F.collect_set("action").alias("usual"))
+        left = F.filter(F.transform("days", lambda d: F.array_intersect(d, F.col("usual"))), lambda d: F.size(d) > 0)
+        rows = _counted(rows.join(F.broadcast(following), "course").select("course", left.alias("days"), "cases", "evictions"), "course", "days")
+        rows = rows.select("*", F.explode(F.array_distinct(F.flatten("days"))).alias("action"))
+        first = F.array_position(F.transform("days", lambda d: F.array_contains(d, F.col("action"))), True)
+        later = F.slice("days", first.cast("int") + 1, F.size("days"))
+        rows = rows.select(F.array_append("course", F.col("action")).alias("course"), later.alias("days"), "cases", "evictions")
+        rows = _counted(rows.where(F.size("days") > 0), "course", "days").checkpoint()
+
+
+def _counted(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("cases").alias("cases"), F.sum("evictions").alias("evictions"))
 
 
 def within_edits(names: DataFrame, max_edits: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 from courtrecs import schemas
 from courtrecs.plans import pattern_jobs
@@ -77,6 +78,20 @@ def test_courses_equal_a_search_of_all_cases(spark, tmp_path):
     assert found == want and max(map(len, want)) > 2
 
 
+def test_courses_of_more_cases_alike_store_no_more(spark, tmp_path):
+    kept = Path(spark.conf.get("spark.checkpoint.dir"))
+    written = lambda: sum(f.stat().st_size for f in kept.rglob("part-*"))
+    sizes = []
+    for n in (20, 800):
+        before = written()
+        histories = [_history(*((date(2020, 1, 1) + timedelta(i % 50 + 3 * k), f"Step {k}") for k in range(5))) for i in range(n)]
+        store = _store(spark, tmp_path / str(n), [{"action_history": h} for h in histories])
+        found = pattern_jobs.case_courses(spark, store).collect()
+        assert len(found) == 31 and {r.cases for r in found} == {n}
+        sizes.append(written() - before)
+    assert 0 < sizes[1] < 3 * sizes[0]
+
+
 def test_names_within_two_edits(spark):
     pick = random.Random(2)
     names = {"".join(pick.choices("ABÉ", k=pick.randrange(1, 8))) for _ in range(120)} | {"LONGNAMELLC", "LONGNAMLLC", "LNGNAMELC", "OTHERLLC"}
