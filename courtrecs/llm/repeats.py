@@ -77,7 +77,7 @@ def _segments(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
 def _squeeze(data: bytes) -> bytes:
     """Compressed bytes after their full length, so that a shuffle writes less to disk."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
 
 def _restore(column: pa.ChunkedArray) -> bytes:
@@ -86,6 +86,16 @@ def _restore(column: pa.ChunkedArray) -> bytes:
     return b"".join(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in rows)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first and their highest last, of which a compressor leaves little.
+
+    Long ones, mostly ids in order, are sent as differences.
+    """
+    if values.dtype == np.int64:
+        values = np.diff(values, prepend=np.int64(0))
+    return _squeeze(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
 def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """One row for each bucket, its columns packed as bytes, so that a shuffle moves few rows."""
     order = np.argsort(bucket.astype(np.int32), kind="stable")
@@ -94,12 +104,18 @@ def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], buckets: int)
     packed = {k: v[order] for k, v in columns.items()}
     return pa.RecordBatch.from_pydict(
         {"bucket": pa.array(used, pa.int32())}
-        | {k: pa.array([_squeeze(v[cuts[b] : cuts[b + 1]].tobytes()) for b in used], pa.binary()) for k, v in packed.items()}
+        | {k: pa.array([_pack(v[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()) for k, v in packed.items()}
     )
 
 
 def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(_restore(column), dtype=dtype)
+    """The numbers of all rows that ``_pack`` has packed, joined."""
+    size, parts = np.dtype(dtype).itemsize, []
+    for i in range(len(column)):
+        planes = np.frombuffer(_restore(column.slice(i, 1)), np.uint8).reshape(size, -1)
+        values = np.ascontiguousarray(planes.T).view(dtype).ravel()
+        parts.append(np.cumsum(values) if dtype is np.int64 else values)
+    return np.concatenate(parts)
 
 
 def _anchors(buckets: int):

@@ -2,7 +2,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from courtrecs.llm import repeats
 from courtrecs.llm.repeats import PASSAGE, common_keys, equal_passages, remove_repeats, remove_repeats_job
 from courtrecs.tables import read_table
 
@@ -86,3 +88,15 @@ def test_equal_passages():
     found = equal_passages(data, starts)
     names = [data[s : s + PASSAGE].tobytes() for s in starts]
     assert len(set(found)) == len(set(names)) == len(set(zip(found, names)))
+
+
+def test_places_of_stretches_are_sent_small():
+    pick = np.random.default_rng(4)
+    owner, start = np.repeat(np.arange(2000) + (1 << 40), 4), pick.integers(0, 2000, 8000).astype(np.uint32)
+    bucket = pick.integers(0, 4, 8000)
+    sent = repeats._by_bucket(bucket, {"owner": owner, "start": start}, 4)
+    table = pa.Table.from_batches([sent, sent])
+    order = np.argsort(bucket, kind="stable")
+    assert (repeats._unpack(table["owner"], np.int64) == np.tile(owner[order], 2)).all()
+    assert (repeats._unpack(table["start"], np.uint32) == np.tile(start[order], 2)).all()
+    assert sum(map(len, sent["owner"].to_pylist() + sent["start"].to_pylist())) < 2.3 * 8000
