@@ -27,64 +27,47 @@ from courtrecs.session import shared_root
 from courtrecs.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
-_CACHED_WORDS, _CACHED_LENGTH = 200_000, 64
-
-# Neither vocabulary has a token that runs over a single space between two other characters.
-_WORD_CUT = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Aligner(dict):
-    """Tokens of both vocabularies for a word and the space before it; each short word is aligned once.
-
-    An entry is ``(tokens of A, tokens of B, groups, groups as text, linked pairs)``, or None where tokens do not spell the word.
-    """
+class Aligner:
+    """Tokens of both vocabularies for whole texts, compared by the bytes at which they end."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        super().__init__()
         self._encoder = load_encoder(byte_path)
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.vocab_size())]
         found = [_BYTE_PIECE.fullmatch(n) for n in names]
         self._spelled = [bytes([int(f[1], 16)]) if f else n.replace("▁", " ").encode() for n, f in zip(names, found)]
-
-    def __missing__(self, word: str) -> tuple | None:
-        entry = self._align(word)
-        if len(word) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = entry
-        return entry
-
-    def _align(self, word: str) -> tuple | None:
-        first = np.frombuffer(self._encoder.whole(" " + word), "<u4").tolist()
-        second = self._pieces.encode(word)
-        spelled = [self._spelled[i] for i in second]
-        if b"".join(spelled) != b" " + word.encode():
-            return None
-        groups, pairs = [], []
-        i = j = from_i = from_j = end_i = end_j = 0
-        while j < len(second):
-            end_j += len(spelled[j])
-            j += 1
-            while end_i < end_j:
-                end_i += self._encoder.sizes[first[i]]
-                i += 1
-            if end_i == end_j:
-                groups.append(",".join(map(str, first[from_i:i])) + "|" + ",".join(map(str, second[from_j:j])))
-                pairs.append(second[j - 1] << 32 | first[i - 1])
-                from_i, from_j = i, j
-        return len(first), len(second), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes()
+        self._second_sizes = np.array([len(piece) for piece in self._spelled])
+        self._first_sizes = np.zeros(max(self._encoder.sizes) + 1, np.int64)
+        self._first_sizes[list(self._encoder.sizes)] = list(self._encoder.sizes.values())
+        # The bytes of each id within a group and at the end of its side, ended by zeros: first those of A, then those of B.
+        sides = (len(self._first_sizes), ",|"), (len(names), ",;")
+        written = np.array([f"{i}{mark}" for count, marks in sides for i in range(count) for mark in marks], "S")
+        self._written = written.view(np.uint8).reshape(len(written), -1)
 
     def align(self, text: str | None) -> tuple | None:
-        """The entry of a whole text, None where it has no tokens."""
+        """``(tokens of A, tokens of B, groups, groups as text, linked pairs)``, or None where a text has no tokens."""
         if not text:
             return None
-        entries = [self[w] for w in _WORD_CUT.split(text)]
-        if None in entries:
+        second = self._pieces.encode(text)
+        if b"".join(map(self._spelled.__getitem__, second)) != b" " + text.encode():
             return None
-        first, second, groups, texts, pairs = zip(*entries)
-        return sum(first), sum(second), sum(groups), ";".join(texts), b"".join(pairs)
+        first, second = np.frombuffer(self._encoder.whole(" " + text), "<u4").astype(np.int64), np.array(second, np.int64)
+        ends, other_ends = np.cumsum(self._first_sizes[first]), np.cumsum(self._second_sizes[second])
+        i = np.searchsorted(ends, other_ends)
+        j = np.flatnonzero(ends[i] == other_ends)  # last token of B in each group, and of A
+        i = i[j]
+        written = np.empty(len(first) + len(second), np.int64)
+        # A token stands after those of its own side and, of the other side, those of earlier groups; for B, of its own group too.
+        codes, other_codes = 2 * first, 2 * (second + len(self._first_sizes))
+        codes[i] += 1
+        other_codes[j] += 1
+        written[np.arange(len(first)) + np.repeat(np.r_[0, j[:-1] + 1], np.diff(i, prepend=-1))] = codes
+        written[np.arange(len(second)) + np.repeat(i + 1, np.diff(j, prepend=-1))] = other_codes
+        groups = self._written[written]
+        return len(first), len(second), len(j), groups[groups > 0][:-1].tobytes(), (second[j] << 32 | first[i]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -101,9 +84,9 @@ def _encode(folder: str | None, cells: int):
         for k, batch in enumerate(batches):
             counts, names, pairs = [], [], []
             for text in batch.column("text").to_pylist():
-                first, second, groups, spelled, linked = aligner.align(text) or (0, 0, 0, "", b"")
+                first, second, groups, spelled, linked = aligner.align(text) or (0, 0, 0, b"", b"")
                 counts.append((first, second, groups, len(linked) // 8))
-                names.append(hashlib.sha256(spelled.encode()).hexdigest() if spelled else "")
+                names.append(hashlib.sha256(spelled).hexdigest() if spelled else "")
                 pairs.append(linked)
             counts = np.array(counts, np.int64).reshape(-1, 4)
             keys, code, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True, return_counts=True)

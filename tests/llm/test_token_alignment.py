@@ -9,7 +9,8 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from courtrecs.llm.token_alignment import align_tokens, merge_pairs
+from courtrecs.llm.packing import TOKENIZER_FILE
+from courtrecs.llm.token_alignment import PIECE_FILE, Aligner, align_tokens, merge_pairs
 from courtrecs.tables import read_table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -81,3 +82,18 @@ def test_merge_adds_up_equal_pairs():
         total.update(dict(zip(keys.tolist(), counts.tolist())))
     keys, counts = merge_pairs(runs)
     assert list(zip(keys.tolist(), counts.tolist())) == sorted(total.items())
+
+
+def test_a_text_of_ever_new_words_is_encoded_at_once():
+    aligner = Aligner(os.path.join(FOLDER, TOKENIZER_FILE), os.path.join(FOLDER, PIECE_FILE))
+    pieces, calls = aligner._pieces, []
+
+    class Counted:
+        def encode(self, text):
+            calls.append(text)
+            return pieces.encode(text)
+
+    aligner._pieces = Counted()
+    text = " ".join(f"word{i}" for i in range(500))
+    assert aligner.align(text)[0] > 500
+    assert calls == [text]
