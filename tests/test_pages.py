@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtrecs.operators import extract
 from courtrecs.plans import page_jobs
-from courtrecs.sources.html import parse_tables, parse_tables_text, table_batches
+from courtrecs.sources.html import _Columns, parse_tables, parse_tables_text, table_batches
 
 # Docket and case pages made up for the test.
 DOCKET_PAGE = """<table>
@@ -156,3 +156,12 @@ def test_parsing_takes_no_more_memory_for_more_pages():
     tracemalloc.stop()
     assert ids == list(range(len(html))) and rows > 4 * 300
     assert peak < 60 << 20
+
+
+def test_markup_that_pages_repeat_is_read_once():
+    columns, read = _Columns(), []
+    columns.markup._read = lambda *piece: read.append(piece) or type(columns.markup)._read(*piece)
+    for _ in range(3):
+        columns.add(DOCKET_PAGE * 2)
+    assert read and len(read) == len(set(read))
+    assert columns.pages == [0, len(columns.ids) // 3, len(columns.ids) // 3 * 2]
