@@ -119,7 +119,9 @@ def chosen_fetches(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def upserted_store(spark: SparkSession, tables_dir: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """(merged store, rejected docket keys) for the pages committed so far."""
-    keys = page_jobs.distinct_docket_of(page_jobs.docket_pages(spark, tables_dir))
+    shared_root(spark)
+    # Both results need the keys; the calendars are parsed once.
+    keys = page_jobs.distinct_docket_of(page_jobs.docket_pages(spark, tables_dir)).checkpoint()
     chosen = chosen_fetches(spark, state_dir)
     if chosen is None:
         empty = page_jobs.case_records_all(page_jobs.case_pages(spark, tables_dir).limit(0))

@@ -43,6 +43,13 @@ def test_case_page_upsert_stream_equals_one_merge(spark, sf0001, tmp_path):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_result_of_the_upsert_does_not_parse_pages_again(spark, sf0001, capsys):
+    page_streams.case_pages_stream_upsert(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan or "FileScan parquet" in plan
+    assert "MapInArrow" not in plan
+
+
 def test_registered_streams_resume_over_folder_tables(spark, sf0001, tmp_path):
     land, state = str(tmp_path / "land"), str(tmp_path / "state")
     names = ("docket_pages", "case_pages", "stored_cases")
