@@ -107,13 +107,14 @@ def stream_case_fetches(spark: SparkSession, stream: DataFrame, state_dir: str,
     _run(stream, handle, state_dir, stop_after)
 
 
-def chosen_fetches(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Latest fetch per docket key over all committed batches (ties: larger page_id)."""
+def chosen_fetches(spark: SparkSession, state_dir: str, fields: list[str] | None = None) -> DataFrame | None:
+    """Latest fetch per docket key over all committed batches (ties: larger page_id), with all or only some fields of its record."""
     log = _read_log(spark, f"{state_dir}/fetches")
     if log is None:
         return None
+    record = F.struct(*[F.col(f"_rec.{name}").alias(name) for name in fields]) if fields else F.col("_rec")
     return log.groupBy(*page_jobs.DOCKET_KEY).agg(
-        F.max_by("_rec", F.struct(F.col("_rec.fetched_at"), F.col("_rec.page_id"))).alias("_rec")
+        F.max_by(record, F.struct(F.col("_rec.fetched_at"), F.col("_rec.page_id"))).alias("_rec")
     )
 
 
@@ -122,14 +123,13 @@ def upserted_store(spark: SparkSession, tables_dir: str, state_dir: str) -> tupl
     shared_root(spark)
     # Both results need the keys; the calendars are parsed once.
     keys = page_jobs.distinct_docket_of(page_jobs.docket_pages(spark, tables_dir)).checkpoint()
-    chosen = chosen_fetches(spark, state_dir)
+    chosen, reasons = chosen_fetches(spark, state_dir), chosen_fetches(spark, state_dir, ["page_id", "reject_reason"])
     if chosen is None:
         empty = page_jobs.case_records_all(page_jobs.case_pages(spark, tables_dir).limit(0))
-        chosen = page_jobs.latest_fetch_per_key(empty)
-    matched = page_jobs.match_keys(keys, chosen)
-    cases = page_jobs.cases_of(matched)
+        chosen = reasons = page_jobs.latest_fetch_per_key(empty)
+    cases = page_jobs.cases_of(page_jobs.match_keys(keys, chosen))
     merged = merge.merge_batch(store_jobs.case_table_scan(spark, tables_dir), cases)
-    return merged, page_jobs.rejects_of(matched)
+    return merged, page_jobs.rejects_of(page_jobs.match_keys(keys, reasons))
 
 
 def case_pages_stream_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -53,3 +53,10 @@ def test_actions_by_time_puts_undated_last(spark):
     df = spark.createDataFrame([("|B|, 09/10/2020|A|, 09/01/2020|C|",)], "h string")
     acts = df.select(history.actions_by_time(history.parse_history(F.col("h"))).alias("a")).first().a
     assert [a.action for a in acts] == ["C", "A", "B"]
+
+
+def test_outcome_entries_give_the_same_flags(spark):
+    df = spark.createDataFrame([(h,) for _, _, h in CASES] + [(None,)], "h string")
+    e = history.outcome_entries(F.col("h"))
+    got = {r.h: (r.w, r.e) for r in df.select("h", history.writ_flag(e).alias("w"), history.evicted_flag(e).alias("e")).collect()}
+    assert got == {None: (False, False)} | {h: (writ, evicted) for writ, evicted, h in CASES}

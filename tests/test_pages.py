@@ -165,3 +165,35 @@ def test_markup_that_pages_repeat_is_read_once():
         columns.add(DOCKET_PAGE * 2)
     assert read and len(read) == len(set(read))
     assert columns.pages == [0, len(columns.ids) // 3, len(columns.ids) // 3 * 2]
+
+
+def _case_page(party: str, actions: str) -> str:
+    status = "<table class='status'><tr><td>Type:</td><td>FED</td><td>Total:</td><td>$5</td></tr></table>"
+    return f"{status}<table class='party'>{party}</table><table class='actions'>{actions}</table>"
+
+
+def test_each_table_of_a_case_page_is_looked_up_once(spark, sf0001):
+    records = page_jobs.case_records_all(page_jobs.case_pages(spark, sf0001))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f".classes, {cls})") for cls in ("status", "party", "actions")] == [1, 1, 1]
+
+
+def test_cells_are_read_by_the_first_header_of_their_name(spark):
+    # Pages made up for this test.
+    party = (
+        "<tr><th>Name</th><th>Party Type</th><th>Name</th></tr><tr><td>A &amp; B</td><td>PLAINTIFF</td><td>other</td></tr>"
+        "<tr><td>short</td><td>PLAINTIFF</td></tr><tr><td>C</td><td>DEFENDANT</td><td></td></tr>"
+    )
+    actions = "<tr><th>Description</th><th>Act Date</th></tr><tr><td>Writ</td><td>02/01/2020</td></tr><tr><td>Filed</td><td>01/01/2020</td></tr>"
+    rows = [(1, _case_page(party, actions)), (2, _case_page(party, "")), (3, "no tables"), (4, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr(
+        "page_id", "'19C1' as case_number", "date'2020-01-02' as date", "'104' as room", "timestamp_ntz'2020-01-03 00:00:00' as fetched_at", "html"
+    )
+    wanted = ["type", "case_title", "plaintiff", "defendant", "plaintiff_attorney", "action_history", "reject_reason"]
+    found = {r.page_id: tuple(r[c] for c in wanted) for r in page_jobs.case_records_all(pages).collect()}
+    assert found == {
+        1: ("FED", "", "A & B", "C", "", "01/01/2020|Filed|, 02/01/2020|Writ|", None),
+        2: ("FED", "", "A & B", "C", "", "", "no_actions"),
+        3: (None, None, "", "", "", "", "no_status_table"),
+        4: (None, None, None, None, None, "", "no_status_table"),
+    }

@@ -84,3 +84,12 @@ def test_alerts_are_given_once(spark, sf0001, tmp_path):
     standing = records.where(evicted_flag(parse_history(records.action_history))).select("case_number").distinct().collect()
     assert first < set(found) and len(found) == len(set(found))
     assert sorted(r[0] for r in found) == sorted(r.case_number for r in standing)
+
+
+def test_rejects_of_the_upsert_read_no_party_data(spark, sf0001, tmp_path):
+    state = str(tmp_path / "state")
+    page_streams.case_pages_stream_upsert(spark, sf0001, state)
+    rejects = page_streams.upserted_store(spark, sf0001, state)[1]
+    leaves = rejects._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = " ".join(leaves.apply(i).schema().catalogString() for i in range(leaves.size()))
+    assert "reject_reason" in read and "plaintiff" not in read and "action_history" not in read
